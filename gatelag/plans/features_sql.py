@@ -65,7 +65,7 @@ FROM vectors
 """
 
 _DRIFT_CELLS = """SELECT '{name}' AS feature, {name}::DOUBLE AS x, false AS is_leg FROM clean
-    UNION ALL SELECT '{name}', nullif({name}::DOUBLE, 'NaN'::DOUBLE), true FROM legs"""
+    UNION ALL SELECT '{name}', {name}::DOUBLE, true FROM legs WHERE NOT isnan({name})"""
 
 FEATURE_DRIFT_SQL = f"""
 WITH {CLEAN},

@@ -28,7 +28,7 @@ def correlation(x: str, y: str, function: str = "corr") -> str:
 
 
 _DOUBLES = [name for name, kind in SOURCE_TYPES.items() if kind == "double"]
-WITHOUT_NAN = each("nullif({name}, 'NaN'::DOUBLE) AS {name}", _DOUBLES)
+WITHOUT_NAN = each("CASE WHEN NOT isnan({name}) THEN {name} END AS {name}", _DOUBLES)
 
 # Common table expressions: flights with NaN as null; those with derived columns; and the model rows.
 CLEAN = f"clean AS (SELECT * REPLACE ({WITHOUT_NAN}) FROM flights)"

@@ -37,7 +37,7 @@ GROUP BY origin, burst_no
 STREAM_ARRIVAL_MATCH_SQL = """
 WITH legs AS (SELECT DISTINCT ON (leg_id) * FROM departures),
 landings AS (
-    SELECT DISTINCT ON (report_id) * REPLACE (nullif(arr_delay, 'NaN'::DOUBLE) AS arr_delay)
+    SELECT DISTINCT ON (report_id) * REPLACE (CASE WHEN NOT isnan(arr_delay) THEN arr_delay END AS arr_delay)
     FROM arrival_reports WHERE outcome = 'landed'
 )
 SELECT legs.leg_id, report_id, origin, departed_at, dep_delay, arr_delay, dep_delay - arr_delay AS minutes_gained
