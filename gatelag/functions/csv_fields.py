@@ -23,6 +23,8 @@ _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*)'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The field in which Spark's parser reports a value beyond its type; it is null in every parsed record.
 UNPARSED = "_unparsed"
+# Left at its default, the second option would make the parser drop NUL characters from quoted text.
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": UNPARSED}
 
 
 def line_content(line: Column) -> Column:
@@ -75,7 +77,7 @@ def parse_record(content: Column, types: Mapping[str, str]) -> Column:
     quoted = F.regexp_replace(F.concat(content, F.lit(",")), r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),', '"$1$2",')
     text = F.when(content.contains(chr(0xFFFF)), F.rtrim(quoted, F.lit(","))).otherwise(content)
     schema = ", ".join(f"{name} {kind}" for name, kind in {**types, UNPARSED: "string"}.items())
-    record = F.from_csv(text, schema, {"escape": '"', "columnNameOfCorruptRecord": UNPARSED})
+    record = F.from_csv(text, schema, _PARSER_OPTIONS)
 
     def in_range(values: Column) -> Column:
         doubles = F.array(*[values[name] for name, kind in types.items() if kind == "double"])

@@ -8,9 +8,9 @@ columns replace nothing and are never replaced.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelag.columns import FLIGHT_ID, SOURCE_SCHEMA
+from gatelag.columns import FLIGHT_ID, SOURCE_COLUMNS, SOURCE_SCHEMA
 from gatelag.operators.lookup import broadcast_if_small
-from gatelag.operators.selection import require_present
+from gatelag.operators.selection import require_columns, require_present
 from gatelag.sources import deliveries
 from gatelag.sources.tables import read_flights, read_table
 from gatelag.sources.versioned import VersionedTable
@@ -23,15 +23,16 @@ UNDATED_MONTH = 0
 def history_table(spark: SparkSession, store: str) -> VersionedTable:
     """All 56 columns and each row's source, divided by the month of ``fl_date`` as the number ``yyyyMM``."""
     month = F.coalesce(F.year("fl_date") * 100 + F.month("fl_date"), F.lit(UNDATED_MONTH))
-    schema = f"source_table string, source_id bigint, file_name string, {SOURCE_SCHEMA}"
+    schema = f"source_table string, source_id bigint, file_name string, line_no bigint, {SOURCE_SCHEMA}"
     return VersionedTable(spark, f"{store}/history", schema, month)
 
 
 def start_history(history: VersionedTable, flights: DataFrame) -> None:
     """Fill the history with the flight table, unless it has been started already."""
+    require_columns(flights, [FLIGHT_ID, *SOURCE_COLUMNS])
     if not history.exists():
-        source = {"source_table": F.lit("flights"), "source_id": F.col(FLIGHT_ID), "file_name": F.lit(None).cast("string")}
-        history.replace(flights.withColumns(source))
+        rows = flights.withColumnRenamed(FLIGHT_ID, "source_id").withColumn("source_table", F.lit("flights"))
+        history.replace(history.read().unionByName(rows, allowMissingColumns=True))
 
 
 def merge_deliveries(history: VersionedTable, lines: DataFrame) -> None:
@@ -40,7 +41,7 @@ def merge_deliveries(history: VersionedTable, lines: DataFrame) -> None:
     Stored rows remember their file, so files may come in any order or again. The update is published at
     once, so a merge that stopped has changed nothing.
     """
-    rows = deliveries.good_rows(deliveries.check_lines(lines)).drop("line_no").withColumnRenamed("line_id", "source_id")
+    rows = deliveries.good_rows(deliveries.check_lines(lines)).withColumnRenamed("line_id", "source_id")
     delivered = stage(rows.withColumn("source_table", F.lit("flight_lines")), "delivered")
     months = history.partitions_of(delivered)
     if not months:

@@ -47,12 +47,11 @@ class DeliveryLoader:
 
     def load_folder(self, csv_dir: str, max_files: int | None = None) -> int:
         """``load_lines`` for a folder of CSV files. Finished files are not opened."""
-        listing = self._spark.read.format("binaryFile").load(csv_dir).select("_metadata.file_name")
 
         def read(names: Sequence[str]) -> DataFrame:
             return deliveries.read_lines(self._spark, [f"{csv_dir}/{files.literal_path(name)}" for name in names])
 
-        return self._load(listing, read, max_files)
+        return self._load(deliveries.list_files(self._spark, csv_dir), read, max_files)
 
     def _load(self, offered: DataFrame, read: Callable[[Sequence[str]], DataFrame], max_files: int | None) -> int:
         pending = offered.distinct().join(self.ledger(), "file_name", "anti").orderBy("file_name")

@@ -31,10 +31,10 @@ def fit_pipelines(
     train: DataFrame, estimators: Sequence[Estimator], features: FeatureSet = FLIGHT_FEATURES, key: str = FLIGHT_ID
 ) -> list[PipelineModel]:
     """Fit several estimators side by side on one encoding. Those that read ``scaled_features`` get a scaler."""
-    train = for_training(train)
+    n_rows = count_training_rows(train)
     encoder = fit_encoder(train, features)
     forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, _FORESTS)})
-    layout = _ForestLayout.of(train, encoder, features, key, forest_targets) if forest_targets else None
+    layout = _ForestLayout.of(train, n_rows, encoder, features, key, forest_targets) if forest_targets else None
     encoded = encoder.transform(train)
 
     def fit(estimator: Estimator) -> list[Model]:
@@ -48,13 +48,12 @@ def fit_pipelines(
     return [PipelineModel([*encoder.stages, *rest]) for rest in map_concurrently(train.sparkSession, fit, estimators)]
 
 
-def for_training(train: DataFrame) -> DataFrame:
-    """Refuse an empty table, and declare ``label`` binary, so that a class that happens to be absent has chance 0."""
-    if train.isEmpty():
+def count_training_rows(train: DataFrame) -> int:
+    """The number of rows; an empty table is refused, as Spark's own error would not say what is wrong."""
+    n_rows = train.count()
+    if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    if "label" not in train.columns:
-        return train
-    return train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return n_rows
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ class _ForestLayout:
 
     @classmethod
     def of(
-        cls, train: DataFrame, encoder: PipelineModel, features: FeatureSet, key: str, targets: Sequence[str]
+        cls, train: DataFrame, n_rows: int, encoder: PipelineModel, features: FeatureSet, key: str, targets: list[str]
     ) -> "_ForestLayout":
         """Spread the rows evenly by key, sort each partition and checkpoint them.
 
@@ -75,13 +74,15 @@ class _ForestLayout:
         also when a lost task is rerun. Sorting by features sends neighbouring rows to the same nodes and
         bins, which suits the processor's caches.
         """
-        n_rows = train.count()
         n_cores = train.sparkSession.sparkContext.defaultParallelism
         n_waves = math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK))
         n_tasks = min(n_waves * n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
         ordered = train.repartition(n_tasks, key).sortWithinPartitions(*features.numeric[:1], *features.categorical, key)
         vectors = materialize(encoder.transform(ordered).select("features", *targets))
         most_categories = max(map(len, encoder.stages[0].labelsArray)) + 1
+        if n_rows < most_categories:
+            # Spark allows no more bins than rows. Doubling every row changes no share or mean.
+            vectors = vectors.unionByName(vectors)
         return cls(vectors, math.ceil(n_rows / n_tasks), most_categories)
 
     def fit(self, forest: RandomForestClassifier | RandomForestRegressor) -> Model:
@@ -92,4 +93,8 @@ class _ForestLayout:
         """
         memory = max(MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB * self.rows_per_task // MAX_ROWS_PER_TASK)
         settings = {forest.maxBins: max(forest.getMaxBins(), self.min_bins), forest.maxMemoryInMB: memory}
-        return forest.fit(self.vectors, settings)
+        if isinstance(forest, RandomForestRegressor):
+            return forest.fit(self.vectors, settings)
+        # Declaring both classes saves a scan, and gives one that happens to be absent a chance of 0.
+        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        return forest.fit(self.vectors.withMetadata(forest.getLabelCol(), binary), settings)

@@ -24,10 +24,15 @@ _HEADER_START = "MONTH"
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of a folder or list of CSV files. ``line_id`` is unique among the files read together."""
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
-    named = text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+    named = text.select(_file_name(), F.col("value").alias("line_text"))
     return number_records(named, "line_id", in_file="line_no").select(*LINE_COLUMNS)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file in a folder that is not empty. No file is opened."""
+    return spark.read.format("binaryFile").load(folder).select(_file_name())
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``. A good line trades its text for the 56 typed columns; others keep it."""
     records = F.posexplode_outer(csv_fields.parse_record(_content(), SOURCE_TYPES)).alias("parsed", "record")
@@ -103,6 +108,11 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_name() -> Column:
+    """Spark gives the name as part of a URI, in which a plus sign is not a space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _content() -> Column:
     return csv_fields.line_content(F.col("line_text"))
 
