@@ -19,6 +19,7 @@ from gatelag.plans import (
     predictions,
     profiles,
     quality,
+    reliability,
 )
 from gatelag.streaming import arrivals, departures, flights, refresh, scoring
 
@@ -38,8 +39,8 @@ def _queries_of(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-REPORTS = _queries_of(profiles, quality, delays, drilldowns, fair_rankings, correlations, charts, evaluation)
-MODELS = _queries_of(features, predictions, model_studies, forecasting)
+REPORTS = _queries_of(profiles, quality, delays, drilldowns, fair_rankings, reliability, correlations, charts)
+MODELS = _queries_of(features, predictions, model_studies, evaluation, forecasting)
 LOADS = _queries_of(ingest, loading, history, statistics)
 STREAMS = _queries_of(flights, departures, arrivals, scoring, refresh)
 QUERIES = REPORTS | MODELS | LOADS | STREAMS

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag import catalog
 from gatelag.jobs import forecasting, history, statistics
-from gatelag.jobs.exploration import run_exploration
+from gatelag.jobs.exploration import describe_file, run_exploration
 from gatelag.jobs.ingest import ingest_folder
 from gatelag.jobs.loading import DeliveryLoader
 from gatelag.jobs.training import run_training
@@ -50,6 +50,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _describe(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Show a headed CSV file's columns, inferred types and size."""
+    return describe_file(spark, given.input)
+
+
 def _explore(spark: SparkSession, given: Namespace) -> DataFrame:
     """Profile a flight file, break its delays down, and write the data of six charts."""
     report = run_exploration(spark, given.input, given.output, given.infer_types, dict(given.csv_option))
@@ -84,7 +89,7 @@ def _update_statistics(spark: SparkSession, given: Namespace) -> DataFrame:
     """Add the deliveries that are not counted yet to the stored descriptive statistics."""
     moments = statistics.moments_table(spark, given.store)
     statistics.start_statistics(moments, spark.read.parquet(given.flights))
-    statistics.add_deliveries(moments, read_lines(spark, given.csv_dir))
+    statistics.add_folder(moments, given.csv_dir)
     return statistics.current_statistics(moments)
 
 
@@ -126,6 +131,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--vertical", action="store_true", help="show one line per column")
         return options
 
+    command("describe", _describe, "input")
     for name, run in (("explore", _explore), ("train", _train)):
         job = command(name, run, "input", "output")
         job.add_argument("--infer-types", action="store_true", help="infer the types, which costs a pass")

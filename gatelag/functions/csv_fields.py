@@ -19,6 +19,12 @@ LAYOUTS = {
     "double": r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN",
     "date": r"(?!0000)\d{4}-\d\d-\d\d",
 }
+# Narrower layouts, whose values are in range whatever their digits. Nearly all real values have them.
+SAFE_LAYOUTS = {
+    "int": r"-?\d{1,9}",
+    "double": r"-?\d{1,300}(?:\.\d+)?|NaN",
+    "date": r"[1-9]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])",
+}
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*)'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The field in which Spark's parser reports a value beyond its type; it is null in every parsed record.
@@ -43,9 +49,9 @@ def has_fields(content: Column, n_fields: int) -> Column:
     return has_layouts(content, ["string"] * n_fields)
 
 
-def has_layouts(content: Column, types: Iterable[str]) -> Column:
+def has_layouts(content: Column, types: Iterable[str], layouts: Mapping[str, str] = LAYOUTS) -> Column:
     """Whether the line is one well-formed field per type, each empty or written as that type is."""
-    fields = [f'(?>{LAYOUTS[kind]}|"(?:{LAYOUTS[kind]})?"|)' if kind in LAYOUTS else _FIELD for kind in types]
+    fields = [f'(?>{layouts[kind]}|"(?:{layouts[kind]})?"|)' if kind in layouts else _FIELD for kind in types]
     return content.rlike(rf"\A{','.join(fields)}\z")
 
 

@@ -25,7 +25,8 @@ def weekday_name(day: Column) -> Column:
 
 def month_label(month: Column) -> Column:
     """``Jan`` to ``Dec`` for 1 to 12, and ``?`` for anything else."""
-    return F.when(month.between(1, 12), F.element_at(F.lit(list(MONTH_LABELS)), month)).otherwise("?")
+    real_month = F.when(month.between(1, 12), month).cast("int")
+    return F.coalesce(F.try_element_at(F.lit(list(MONTH_LABELS)), real_month), F.lit("?"))
 
 
 def clock_hour(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The results of the jobs that read CSV deliveries (``ingest``, ``loading``, ``history``, ``statistics``) in DuckDB SQL."""
+"""The results of ``ingest``, ``loading``, ``history`` and ``statistics`` in DuckDB SQL."""
 
 from gatelag.columns import MEASURES, SOURCE_COLUMNS, SOURCE_TYPES
 from gatelag.plans.shared_sql import WITHOUT_NAN, union

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gatelag.columns import FLIGHT_ID, MEASURES, TURNAROUND, TURNAROUND_SIGNALS, WEATHER
 from gatelag.concurrency import map_concurrently
 from gatelag.functions.delays import delay_bucket
+from gatelag.functions.formatting import format_metric
 from gatelag.functions.missing import column
 from gatelag.operators import profile
 from gatelag.operators.correlation import correlate_with
@@ -22,9 +23,9 @@ from gatelag.operators.selection import require_columns
 from gatelag.operators.summaries import delay_subtotals
 from gatelag.plans import charts, delays
 from gatelag.plans.correlations import correlation_ranking
-from gatelag.sources.csv_files import read_flight_file, with_declared_types, with_flight_id
+from gatelag.sources.csv_files import read_csv, read_flight_file, with_declared_types, with_flight_id
 from gatelag.sources.tables import write_table, write_tables
-from gatelag.workspace import materialize, stage
+from gatelag.workspace import materialize, staged
 
 BREAKDOWN_KEYS = ("day_of_week", "month", "mkt_carrier", "origin")
 NEEDED_COLUMNS = (*BREAKDOWN_KEYS, *MEASURES, "arr_del15", "longturnaround")
@@ -59,15 +60,19 @@ def run_exploration(
     """
     flight_file = read_flight_file(spark, input_path, infer_types, csv_options)
     require_columns(flight_file, NEEDED_COLUMNS)
-    as_read = stage(_without_unused_text(with_flight_id(flight_file)), "flights")
-    flights = with_declared_types(as_read, NEEDED_COLUMNS)
-
-    sections = _sections(as_read.drop(FLIGHT_ID), flights)
     schema = profile.schema_report(flight_file.drop(FLIGHT_ID))
-    stored = write_tables(spark, {"schema": schema, **sections, **_charts(flights, sections)}, output_dir)
+    with staged(_without_unused_text(with_flight_id(flight_file)), "flights") as as_read:
+        flights = with_declared_types(as_read, NEEDED_COLUMNS)
+        sections = _sections(as_read.drop(FLIGHT_ID), flights)
+        stored = write_tables(spark, {"schema": schema, **sections, **_charts(flights, sections)}, output_dir)
     return write_table(_report(stored), f"{output_dir}/report")
 
 
+def describe_file(spark: SparkSession, input_path: str, csv_options: Mapping[str, str] | None = None) -> DataFrame:
+    """A quick look at any headed CSV file: its columns with the types that Spark infers, and its size."""
+    return profile.schema_and_shape(read_csv(spark, input_path, options=csv_options))
+
+
 def _without_unused_text(flights: DataFrame) -> DataFrame:
     """Blank the text of which only the gaps are counted; it is most of the file's bytes."""
     unused = [name for name, kind in flights.drop(FLIGHT_ID, *NEEDED_COLUMNS).dtypes if kind == "string"]
@@ -85,8 +90,10 @@ def _sections(source: DataFrame, flights: DataFrame) -> dict[str, DataFrame]:
     statistics, breakdowns, correlations = map_concurrently(flights.sparkSession, materialize, shared)
     by = {key: breakdowns.where(F.col("grouped_by") == key) for key in keys}
     described = statistics.toDF("column_name", "count", "mean", "stddev", "min", "max")
+    shown_rows = format_metric(F.col("n_rows"), 0, grouped=True).alias("shown")
+    shown_corr = format_metric(F.col("corr"), 4, signed=True).alias("shown")
     return {
-        "shape": profile.table_shape(source).select(F.lit("all").alias("scope"), "*"),
+        "shape": profile.table_shape(source).select(F.lit("all").alias("scope"), "*", shown_rows),
         "missing": profile.count_missing(source),
         "describe": described,
         "category": sort_by_measure(by["category"].select("category", "flight_count"), "flight_count", "category"),
@@ -96,12 +103,12 @@ def _sections(source: DataFrame, flights: DataFrame) -> dict[str, DataFrame]:
         "origin": delays.origin_ranking(by["origin"]),
         "cause": delays.cause_ranking(statistics).withColumnRenamed("avg_minutes", "mean"),
         "turnaround": described.where(F.col("column_name").isin(*TURNAROUND)).select("column_name", "count", "mean"),
-        "correlation": correlations.withColumnRenamed("corr_zero_filled", "corr"),
+        "correlation": correlations.withColumnRenamed("corr_zero_filled", "corr").select("*", shown_corr),
     }
 
 
 def _charts(flights: DataFrame, sections: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    weather = sections["correlation"].where(F.col("feature").isin(*WEATHER) & F.col("corr").isNotNull())
+    weather = sections["correlation"].where(F.col("feature").isin(*WEATHER) & F.col("corr").isNotNull()).drop("shown")
     return {
         "charts/delay_histogram": charts.sampled_histogram(flights),
         "charts/weekdays": sections["weekday"].select("rank_no", "day_of_week", "avg_arr_delay", "above_alert"),

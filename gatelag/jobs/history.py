@@ -14,7 +14,7 @@ from gatelag.operators.selection import require_columns, require_present
 from gatelag.sources import deliveries
 from gatelag.sources.tables import read_flights, read_table
 from gatelag.sources.versioned import VersionedTable
-from gatelag.workspace import new_folder, stage
+from gatelag.workspace import new_folder, staged
 
 SLOT = ["fl_date", "op_carrier", "origin", "dest", "scheduled_dep"]
 UNDATED_MONTH = 0
@@ -24,7 +24,7 @@ def history_table(spark: SparkSession, store: str) -> VersionedTable:
     """All 56 columns and each row's source, divided by the month of ``fl_date`` as the number ``yyyyMM``."""
     month = F.coalesce(F.year("fl_date") * 100 + F.month("fl_date"), F.lit(UNDATED_MONTH))
     schema = f"source_table string, source_id bigint, file_name string, line_no bigint, {SOURCE_SCHEMA}"
-    return VersionedTable(spark, f"{store}/history", schema, month)
+    return VersionedTable(spark, f"{store}/history", schema, month, rebalance=False)
 
 
 def start_history(history: VersionedTable, flights: DataFrame) -> None:
@@ -42,16 +42,10 @@ def merge_deliveries(history: VersionedTable, lines: DataFrame) -> None:
     once, so a merge that stopped has changed nothing.
     """
     rows = deliveries.good_rows(deliveries.check_lines(lines)).withColumnRenamed("line_id", "source_id")
-    delivered = stage(rows.withColumn("source_table", F.lit("flight_lines")), "delivered")
-    months = history.partitions_of(delivered)
-    if not months:
-        return
-    offered_files = broadcast_if_small(delivered.select("file_name").distinct())
-    candidates = history.read(months).join(offered_files, "file_name", "anti").unionByName(delivered)
-
-    latest = require_present(candidates, [*SLOT, "file_name"]).groupBy(*SLOT).agg(F.max("file_name").alias("latest_file"))
-    is_current = F.col("latest_file").isNull() | (F.col("file_name") == F.col("latest_file"))
-    history.replace(candidates.join(broadcast_if_small(latest), SLOT, "left").where(is_current), months)
+    with staged(rows.withColumn("source_table", F.lit("flight_lines")), "delivered") as delivered:
+        months = history.partitions_of(delivered)
+        if months:
+            history.replace(_restated(history.read(months), delivered), months)
 
 
 def delivery_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -60,3 +54,13 @@ def delivery_merge(spark: SparkSession, data_dir: str, store: str | None = None)
     start_history(history, read_flights(spark, data_dir))
     merge_deliveries(history, read_table(spark, data_dir, "flight_lines"))
     return history.read().select("source_table", "source_id", *SLOT, "dep_delay", "arr_delay", "arr_del15")
+
+
+def _restated(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored and delivered rows together, less those that a later file, or the same file again, replaces."""
+    offered_files = broadcast_if_small(delivered.select("file_name").distinct())
+    candidates = stored.join(offered_files, "file_name", "anti").unionByName(delivered)
+    slots = require_present(candidates, [*SLOT, "file_name"]).groupBy(*SLOT)
+    latest = broadcast_if_small(slots.agg(F.max("file_name").alias("latest_file")))
+    is_current = F.col("latest_file").isNull() | (F.col("file_name") == F.col("latest_file"))
+    return candidates.join(latest, SLOT, "left").where(is_current)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelag.columns import SOURCE_COLUMNS
 from gatelag.sources import deliveries
 from gatelag.sources.tables import read_table, write_table, write_tables
-from gatelag.workspace import cached, new_folder
+from gatelag.workspace import new_folder
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -16,8 +16,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line that cannot be loaded, with the reason; stored as ``<output_dir>/quarantine``."""
-    checked = deliveries.check_lines(read_table(spark, data_dir, "flight_lines"))
-    return write_table(deliveries.rejected_lines(checked), f"{output_dir or new_folder(spark, 'ingest')}/quarantine")
+    rejected = deliveries.rejected_lines(read_table(spark, data_dir, "flight_lines"))
+    return write_table(rejected, f"{output_dir or new_folder(spark, 'ingest')}/quarantine")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Parse lines once, and replace the tables ``flights`` and ``quarantine`` under ``output_dir``."""
-    with cached(deliveries.check_lines(lines)) as checked:
-        tables = {"flights": deliveries.good_rows(checked), "quarantine": deliveries.rejected_lines(checked)}
-        return write_tables(lines.sparkSession, tables, output_dir)
+    """Replace the tables ``flights`` and ``quarantine`` under ``output_dir`` with the good and the rejected lines."""
+    return write_tables(lines.sparkSession, deliveries.sort_lines(lines), output_dir)
 
 
 def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> dict[str, DataFrame]:

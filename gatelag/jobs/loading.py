@@ -5,19 +5,18 @@ are written. A file that is not in the ledger is loaded again, which replaces wh
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.columns import SOURCE_SCHEMA
-from gatelag.sources import deliveries, files
+from gatelag.sources import deliveries
 from gatelag.sources.tables import read_stored, read_table
+from gatelag.sources.versioned import VersionedTable
 from gatelag.workspace import cached, new_folder
 
-# Files that are loaded by one Spark job: enough to fill a cluster, and the most that a stop can set back.
-FILES_PER_STEP = 1_000
-
 _LEDGER_SCHEMA = (
     "file_name string, n_lines bigint, n_loaded bigint, n_skipped bigint, n_rejected bigint, "
     "first_date date, last_date date"
@@ -27,14 +26,15 @@ _LEDGER_SCHEMA = (
 class DeliveryLoader:
     """Loads deliveries into ``store``, earliest file name first. A file must not change once it is offered."""
 
-    def __init__(self, spark: SparkSession, store: str, files_per_step: int = FILES_PER_STEP):
+    def __init__(self, spark: SparkSession, store: str, files_per_step: int = deliveries.FILES_PER_STEP):
         self._spark = spark
         self._store = store
         self._files_per_step = files_per_step
+        self._ledger = VersionedTable(spark, f"{store}/ledger", _LEDGER_SCHEMA)
 
     def ledger(self) -> DataFrame:
         """One row per finished file: what became of its lines, and the dates it covered."""
-        return read_stored(self._spark, f"{self._store}/ledger", _LEDGER_SCHEMA)
+        return self._ledger.read()
 
     def flights(self) -> DataFrame:
         """The loaded rows, each with the file and line that it came from."""
@@ -43,19 +43,15 @@ class DeliveryLoader:
 
     def load_lines(self, lines: DataFrame, max_files: int | None = None) -> int:
         """Load the unfinished files of a table of lines, or the first ``max_files``; return how many."""
-        return self._load(lines.select("file_name"), lambda names: lines.where(F.col("file_name").isin(*names)), max_files)
+        return self._load(lines, lambda names: lines.where(F.col("file_name").isin(*names)), max_files)
 
     def load_folder(self, csv_dir: str, max_files: int | None = None) -> int:
         """``load_lines`` for a folder of CSV files. Finished files are not opened."""
-
-        def read(names: Sequence[str]) -> DataFrame:
-            return deliveries.read_lines(self._spark, [f"{csv_dir}/{files.literal_path(name)}" for name in names])
-
+        read = partial(deliveries.read_named_files, self._spark, csv_dir)
         return self._load(deliveries.list_files(self._spark, csv_dir), read, max_files)
 
     def _load(self, offered: DataFrame, read: Callable[[Sequence[str]], DataFrame], max_files: int | None) -> int:
-        pending = offered.distinct().join(self.ledger(), "file_name", "anti").orderBy("file_name")
-        names = islice((row.file_name for row in pending.toLocalIterator()), max_files)
+        names = islice(deliveries.pending_files(offered, self.ledger()), max_files)
         n_loaded = 0
         for step in batched(names, self._files_per_step):
             with cached(deliveries.check_lines(read(step))) as checked:
@@ -78,7 +74,7 @@ class DeliveryLoader:
             F.min("fl_date").alias("first_date"),
             F.max("fl_date").alias("last_date"),
         )
-        entries.write.mode("append").parquet(f"{self._store}/ledger")
+        self._ledger.replace(self.ledger().unionByName(entries))
 
 
 def csv_resumable_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ The stored state holds mergeable moments of each measure: one set for the histor
 It is thereby also the record of which files have been counted.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ def add_deliveries(moments: VersionedTable, lines: DataFrame) -> None:
     moments.replace(stored.unionByName(partial_moments(deliveries.check_lines(new_lines), ["file_name"], MEASURES)))
 
 
+def add_folder(moments: VersionedTable, csv_dir: str) -> None:
+    """``add_deliveries`` for a folder of CSV files. Files counted before are not opened."""
+    stored = moments.read()
+    pending = deliveries.pending_files(deliveries.list_files(stored.sparkSession, csv_dir), stored)
+    for names in batched(pending, deliveries.FILES_PER_STEP):
+        add_deliveries(moments, deliveries.read_named_files(stored.sparkSession, csv_dir, names))
+
+
 def current_statistics(moments: VersionedTable) -> DataFrame:
     """Per measure: the values from the history and from deliveries, and the statistics of both together."""
     from_history = F.col("file_name").isNull()

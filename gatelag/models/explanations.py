@@ -38,7 +38,8 @@ def explain_predictions(
             yield pa.record_batch([batch.column(0), *figures], names=[key, *names])
 
     indexed = model.stages[0].transform(rows).select(key, *[F.col(name).cast("double") for name in features.slots])
-    return indexed.mapInArrow(explain, StructType([rows.schema[key], *[StructField(name, DoubleType()) for name in names]]))
+    schema = StructType([rows.schema[key], *[StructField(name, DoubleType()) for name in names]])
+    return indexed.mapInArrow(explain, schema)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gatelag.columns import FLIGHT_ID
 from gatelag.concurrency import map_concurrently
 from gatelag.models.encoding import FLIGHT_FEATURES, FeatureSet, fit_encoder, fit_scaler
-from gatelag.workspace import materialize
+from gatelag.workspace import cached, materialize
 
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 1_000, 500_000
 MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
@@ -35,15 +35,15 @@ def fit_pipelines(
     encoder = fit_encoder(train, features)
     forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, _FORESTS)})
     layout = _ForestLayout.of(train, n_rows, encoder, features, key, forest_targets) if forest_targets else None
-    encoded = encoder.transform(train)
 
     def fit(estimator: Estimator) -> list[Model]:
         if isinstance(estimator, _FORESTS):
             return [layout.fit(estimator)]
-        if estimator.getFeaturesCol() == "scaled_features":
+        with cached(encoder.transform(train).select("features", estimator.getLabelCol())) as encoded:
+            if estimator.getFeaturesCol() != "scaled_features":
+                return [estimator.fit(encoded)]
             scaler = fit_scaler(encoded)
             return [scaler, estimator.fit(scaler.transform(encoded))]
-        return [estimator.fit(encoded)]
 
     return [PipelineModel([*encoder.stages, *rest]) for rest in map_concurrently(train.sparkSession, fit, estimators)]
 
@@ -77,7 +77,8 @@ class _ForestLayout:
         n_cores = train.sparkSession.sparkContext.defaultParallelism
         n_waves = math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK))
         n_tasks = min(n_waves * n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        ordered = train.repartition(n_tasks, key).sortWithinPartitions(*features.numeric[:1], *features.categorical, key)
+        order = [*features.numeric[:1], *features.categorical, key]
+        ordered = train.repartition(n_tasks, key).sortWithinPartitions(*order)
         vectors = materialize(encoder.transform(ordered).select("features", *targets))
         most_categories = max(map(len, encoder.stages[0].labelsArray)) + 1
         if n_rows < most_categories:

@@ -14,8 +14,8 @@ from gatelag.operators.selection import complete_cases, require_columns
 # The stored columns behind the features, and behind features and targets together.
 FEATURE_SOURCES = tuple("day_of_week" if name == "is_weekend" else name for name in FEATURES)
 MODEL_SOURCES = (*FEATURE_SOURCES, "arr_del15", "arr_delay")
-# A model row needs all of these; a gap anywhere else, such as in the causes, drops nothing.
-REQUIRED = (*FEATURES, "arr_delay")
+# A model row needs all of these; a gap anywhere else, such as in the causes or the weekday, drops nothing.
+REQUIRED = (*[name for name in FEATURES if name != "is_weekend"], "arr_delay")
 
 
 def with_features(df: DataFrame) -> DataFrame:

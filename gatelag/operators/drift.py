@@ -1,7 +1,6 @@
 """How far the columns of one table have moved from those of another."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

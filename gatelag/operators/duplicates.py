@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions.missing import FLOATING_TYPES, column
@@ -13,18 +13,23 @@ _MICROSECOND_TIMES = {
 }
 
 
-def copy_groups(df: DataFrame, row_id: str, shown: Sequence[str] = ()) -> DataFrame:
-    """``first_id``, ``last_id``, ``n_copies`` and the ``shown`` columns of rows equal in all but their id.
+def row_digest(df: DataFrame) -> Column:
+    """The SHA-256 of all columns' JSON form, which keeps null, NaN and empty text apart.
 
-    Rows are compared by the SHA-256 of their JSON form, which keeps null, NaN and empty text apart. The
-    shuffle so carries 32 bytes for a row instead of all its columns, and the copies that one task holds
-    are counted before it.
+    Grouping by it shuffles 32 bytes for a row instead of all its columns.
     """
     # Adding zero turns -0.0 into 0.0, which is equal to it but written differently.
-    values = [column(name) + 0 if kind in FLOATING_TYPES else column(name) for name, kind in df.drop(row_id).dtypes]
+    values = [column(name) + 0 if kind in FLOATING_TYPES else column(name) for name, kind in df.dtypes]
     record = F.struct(*[value.alias(str(position)) for position, value in enumerate(values)])
-    digest = F.unhex(F.sha2(F.to_json(record, _MICROSECOND_TIMES), 256))
-    groups = df.groupBy(digest.alias("digest"), *shown).agg(
+    return F.unhex(F.sha2(F.to_json(record, _MICROSECOND_TIMES), 256)).alias("digest")
+
+
+def distinct_records(df: DataFrame, row_id: str, shown: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows equal in all but their id: ``first_id``, ``last_id``, ``n_copies`` and ``shown``.
+
+    The copies that one task holds are counted before the shuffle, so a record may be repeated any number of times.
+    """
+    groups = df.groupBy(row_digest(df.drop(row_id)), *shown).agg(
         F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id"), F.count("*").alias("n_copies")
     )
-    return groups.where(F.col("n_copies") > 1).select("first_id", "last_id", "n_copies", *shown)
+    return groups.select("first_id", "last_id", "n_copies", *shown)

@@ -58,7 +58,8 @@ def _backfit_by_joins(links: DataFrame, n_factors: int, n_sweeps: int) -> DataFr
     for slot in list(range(n_factors)) * n_sweeps:
         others = reduce(DataFrame.unionByName, effects).select(*_LEVEL, "adjusted_effect").toDF(*_OTHER, "other_effect")
         explained = F.zeroifnull(F.sum(F.col("n") * F.col("other_effect"))) / F.col("n_rows")
-        levels = links.where(F.col("slot") == slot).join(others, _OTHER, "left").groupBy(*_LEVEL, "n_rows", "raw_effect")
+        partners = links.where(F.col("slot") == slot).join(others, _OTHER, "left")
+        levels = partners.groupBy(*_LEVEL, "n_rows", "raw_effect")
         effects[slot] = materialize(levels.agg((F.col("raw_effect") - explained).alias("adjusted_effect")))
     return reduce(DataFrame.unionByName, effects)
 

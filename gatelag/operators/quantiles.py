@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.functions.missing import number
 from gatelag.operators.cumulative import running_totals
-from gatelag.operators.reshape import per_number
+from gatelag.operators.reshape import every_slot, slot_name, stack
 from gatelag.operators.selection import complete_cases
+from gatelag.operators.sketches import sketch_quantiles
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -22,7 +24,7 @@ def quantiles_of_counts(
     """Per group of ``value_counts``: ``n_values``, and the value at position ceil(share * n) for each share."""
     positions = running_totals(counts, keys, name, ["n"])
 
-    def quantile(share: Fraction):
+    def quantile(share: Fraction) -> Column:
         reached = F.col("n_so_far") * share.denominator >= F.col("n_total") * share.numerator
         return F.min(F.when(reached, F.col(name)))
 
@@ -35,13 +37,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], name: str, shares: Mappi
     return quantiles_of_counts(value_counts(df, keys, name), keys, name, shares)
 
 
-def approx_quantiles(
-    df: DataFrame, names: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """One ``estimate`` per column and ``pct``, within ``rank_error * n_values`` positions, from one scan."""
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("value", shares, round(1 / rank_error)).alias("estimates")
-    sketches = per_number(df, names, [F.count("value").alias("n_values"), estimates])
+def approx_quantiles(df: DataFrame, names: Sequence[str], percents: Sequence[int], size: int = 10_000) -> DataFrame:
+    """One ``estimate`` per column and ``pct`` from one scan; at this sketch size its rank is good to about 0.03%."""
+    cells = every_slot(stack(df, map(number, names)), len(names))
+    sketches = sketch_quantiles(cells, ["slot"], "value", [percent / 100 for percent in percents], size)
     return sketches.select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct")).select(
-        "column_name", "pct", "n_values", F.get("estimates", "position").alias("estimate")
+        slot_name(names).alias("column_name"), "pct", "n_values", F.get("estimates", "position").alias("estimate")
     )

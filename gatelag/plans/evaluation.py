@@ -1,9 +1,12 @@
 """Judging models by their logged forecasts. Repeated rows and cases all count, unless a query says otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatelag.functions.delays import delay_bucket
 from gatelag.operators import classification_metrics, comparison, regression_metrics
 from gatelag.operators.comparison import MODEL
+from gatelag.operators.sampling import split_rows
 from gatelag.sources.tables import read_table
 
 ERROR_SEGMENTS = ("mkt_carrier", "origin", "month")
@@ -54,6 +57,13 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics.segment_errors(_delay_forecasts(spark, data_dir), "arr_delay", [MODEL], ERROR_SEGMENTS)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80% interval around each regressor's forecasts, per category of forecast, tested on held-out cases."""
+    forecasts = _delay_forecasts(spark, data_dir).withColumn("forecast_category", delay_bucket(F.col("prediction")))
+    calibration, held_out = split_rows(forecasts, "case_id")
+    return regression_metrics.error_intervals(calibration, held_out, "arr_delay", [MODEL, "forecast_category"])
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All classifiers and regressors ranked on each of their metrics, formatted for the report."""
     classifiers = comparison.classifier_metrics(_class_forecasts(spark, data_dir))

@@ -1,6 +1,6 @@
 """The exact results of ``evaluation`` in DuckDB SQL."""
 
-from gatelag.plans.shared_sql import union
+from gatelag.plans.shared_sql import DELAY_CATEGORY, trains, union
 
 _RANKABLE = "rankable AS (SELECT * FROM class_forecasts WHERE label IN (0, 1) AND NOT isnan(label + score))"
 _CALLED = """called AS (
@@ -98,6 +98,23 @@ _SEGMENTS = """SELECT model_name, '{name}' AS column_name, {name}::VARCHAR AS se
 
 ERROR_BY_SEGMENT_SQL = f"WITH {_ERRORS} {union(_SEGMENTS, ['mkt_carrier', 'origin', 'month'])}"
 
+FORECAST_INTERVALS_SQL = f"""
+WITH {_ERRORS},
+offsets AS (
+    SELECT model_name, {DELAY_CATEGORY.replace("arr_delay", "prediction")} AS forecast_category,
+        list(-miss ORDER BY -miss) FILTER ({trains("case_id")}) AS known,
+        coalesce(list(-miss) FILTER (NOT {trains("case_id")}), []) AS held_out
+    FROM errors GROUP BY ALL
+)
+SELECT * EXCLUDE (held_out), len(held_out) AS n_held_out,
+    list_avg([(each BETWEEN low_offset AND high_offset)::INT FOR each IN held_out]) AS covered_share
+FROM (
+    SELECT model_name, forecast_category, len(known) AS n_calibration, held_out,
+        known[(len(known) + 9) // 10] AS low_offset, known[(9 * len(known) + 9) // 10] AS high_offset
+    FROM offsets WHERE len(known) > 0
+)
+"""
+
 PAIRED_MODEL_COMPARISON_SQL = f"""
 WITH {_CALLED},
 verdicts AS (SELECT case_id, model_name, bool_and(label = prediction) AS hit FROM called GROUP BY ALL)

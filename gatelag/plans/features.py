@@ -12,6 +12,7 @@ from gatelag.models.encoding import FLIGHT_FEATURES, index_categories, scale_col
 from gatelag.models.rows import REQUIRED, count_stages, model_rows, train_and_test, with_features
 from gatelag.operators.categories import number_categories
 from gatelag.operators.drift import population_stability
+from gatelag.operators.duplicates import row_digest
 from gatelag.operators.lookup import broadcast_if_small
 from gatelag.operators.profile import value_shares
 from gatelag.operators.reshape import slot_name, stack
@@ -57,6 +58,16 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(spark, data_dir).select(FLIGHT_ID, _split_name())
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows have an exact copy among the training rows, which flatters the test scores."""
+    rows, trains = model_table(spark, data_dir), is_training(F.col(FLIGHT_ID))
+    records = rows.groupBy(row_digest(rows.drop(FLIGHT_ID)))
+    records = records.agg(F.count_if(~trains).alias("n"), F.bool_or(trains).alias("is_learned"))
+    n_test, n_leaked = (F.zeroifnull(F.sum(n)) for n in (F.col("n"), F.when(F.col("is_learned"), F.col("n"))))
+    share = F.try_divide(n_leaked, n_test)
+    return records.agg(n_test.alias("n_test"), n_leaked.alias("n_leaked"), share.alias("leaked_share"))
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that carriers, airports and airport classes get from their training frequency."""
     train, _ = train_and_test(read_flights(spark, data_dir))

@@ -33,6 +33,16 @@ SELECT label, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS row_share
 
 TRAIN_TEST_SPLIT_SQL = f"WITH {MODEL_ROWS} SELECT flight_id, split_name FROM model_rows"
 
+SPLIT_LEAKAGE_SQL = f"""
+WITH {MODEL_ROWS},
+leaked AS (
+    FROM (FROM model_rows WHERE split_name = 'test')
+    SEMI JOIN (FROM model_rows WHERE split_name = 'train') USING ({", ".join(FEATURES)}, label, arr_delay)
+)
+SELECT *, n_leaked / nullif(n_test, 0) AS leaked_share
+FROM (SELECT count(*) AS n_test, (SELECT count(*) FROM leaked) AS n_leaked FROM model_rows WHERE split_name = 'test')
+"""
+
 _TRAINING_COUNTS = """SELECT '{name}' AS column_name, {name} AS category, count(*) AS n_train
     FROM model_rows WHERE split_name = 'train' GROUP BY {name} UNION ALL SELECT '{name}', NULL, 0"""
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from gatelag.columns import FLIGHT_ID, MEASURES
 from gatelag.operators import profile
 from gatelag.operators.quantiles import approx_quantiles
-from gatelag.operators.ranking import top_k
-from gatelag.operators.selection import complete_cases
+from gatelag.operators.ranking import preview
 from gatelag.sources.tables import read_flights, read_table
 
 CHART_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -18,9 +17,7 @@ CHART_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 def table_schema_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns and their types, each beside the table's row and column counts."""
-    source = read_flights(spark, data_dir).drop(FLIGHT_ID)
-    shape = {"n_rows": profile.table_shape(source).select("n_rows").scalar(), "n_cols": F.lit(len(source.columns))}
-    return profile.schema_report(source).drop("nullable").withColumns(shape)
+    return profile.schema_and_shape(read_flights(spark, data_dir).drop(FLIGHT_ID))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +54,4 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_delayed_flights(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """A preview of the flights with the longest arrival delays, with all their columns."""
     flights = read_flights(spark, data_dir)
-    return top_k(complete_cases(flights, ["arr_delay"]), "arr_delay", FLIGHT_ID, k).select("rank_no", *flights.columns)
+    return preview(flights, "arr_delay", FLIGHT_ID, k).select("rank_no", *flights.columns)

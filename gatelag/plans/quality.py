@@ -11,7 +11,7 @@ from gatelag.functions.missing import number
 from gatelag.functions.times import weekday_name
 from gatelag.operators.audit import audit_findings, audit_summary
 from gatelag.operators.categories import spelling_profile
-from gatelag.operators.duplicates import copy_groups
+from gatelag.operators.duplicates import distinct_records
 from gatelag.operators.lookup import broadcast_if_small
 from gatelag.operators.quantiles import exact_quantiles
 from gatelag.operators.selection import complete_cases
@@ -62,8 +62,27 @@ def consistency_audit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were delivered more than once, and so inflate the reports."""
-    groups = copy_groups(read_flights(spark, data_dir), FLIGHT_ID, shown=["fl_date", "origin", "dest"])
-    return groups.withColumnsRenamed({"first_id": "first_flight_id", "last_id": "last_flight_id"})
+    records = distinct_records(read_flights(spark, data_dir), FLIGHT_ID, shown=["fl_date", "origin", "dest"])
+    repeated = records.where(F.col("n_copies") > 1)
+    return repeated.withColumnsRenamed({"first_id": "first_flight_id", "last_id": "last_flight_id"})
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's flights and mean delay as reported, and as they would be without misspellings and copies."""
+    flights = read_flights(spark, data_dir)
+    records = distinct_records(flights, FLIGHT_ID, shown=["mkt_carrier", "arr_delay"])
+    spellings = spelling_profile(flights, ["mkt_carrier"]).select("category", "usual_spelling")
+    records = records.join(broadcast_if_small(spellings), F.col("mkt_carrier") == F.col("category"), "left")
+
+    delay, is_usual = number("arr_delay"), F.col("mkt_carrier").eqNullSafe(F.col("usual_spelling"))
+    n_reported = F.when(is_usual, F.col("n_copies"))
+    reported_mean = F.try_divide(F.sum(n_reported * delay), F.sum(F.when(delay.isNotNull(), n_reported)))
+    return records.groupBy(F.col("usual_spelling").alias("mkt_carrier")).agg(
+        F.sum(n_reported).alias("reported_count"),
+        reported_mean.alias("reported_avg_delay"),
+        F.count("*").alias("cleaned_count"),
+        F.avg(delay).alias("cleaned_avg_delay"),
+    )
 
 
 def origin_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

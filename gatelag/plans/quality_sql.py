@@ -43,6 +43,20 @@ SELECT min(flight_id) AS first_flight_id, max(flight_id) AS last_flight_id, coun
 FROM flights GROUP BY {", ".join(SOURCE_COLUMNS)} HAVING count(*) > 1
 """
 
+CLEANING_IMPACT_SQL = f"""
+WITH spellings AS (SELECT category, usual_spelling FROM ({CATEGORY_PROFILE_SQL}) WHERE column_name = 'mkt_carrier'),
+reported AS (
+    SELECT mkt_carrier, count(*) AS reported_count, avg(arr_delay) FILTER (NOT isnan(arr_delay)) AS reported_avg_delay
+    FROM flights GROUP BY mkt_carrier
+),
+cleaned AS (
+    SELECT usual_spelling, count(*) AS cleaned_count, avg(arr_delay) FILTER (NOT isnan(arr_delay)) AS cleaned_avg_delay
+    FROM (SELECT DISTINCT * EXCLUDE (flight_id) FROM flights)
+    JOIN spellings ON category IS NOT DISTINCT FROM mkt_carrier GROUP BY usual_spelling
+)
+SELECT * EXCLUDE (usual_spelling) FROM reported JOIN cleaned ON usual_spelling IS NOT DISTINCT FROM mkt_carrier
+"""
+
 ORIGIN_DELAY_OUTLIERS_SQL = """
 WITH used AS (SELECT flight_id, origin, arr_delay FROM flights WHERE origin IS NOT NULL AND NOT isnan(arr_delay)),
 sorted AS (SELECT origin, list(arr_delay ORDER BY arr_delay) AS delays, count(*) AS n FROM used GROUP BY origin),

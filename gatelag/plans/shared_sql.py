@@ -27,6 +27,11 @@ def correlation(x: str, y: str, function: str = "corr") -> str:
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {function}({x}, {y}) END"
 
 
+def trains(key: str) -> str:
+    """Whether the key falls on the training side of the split."""
+    return f"(('0x' || md5('42:' || {key})[1:8])::BIGINT / 4294967296 < 0.8)"
+
+
 _DOUBLES = [name for name, kind in SOURCE_TYPES.items() if kind == "double"]
 WITHOUT_NAN = each("CASE WHEN NOT isnan({name}) THEN {name} END AS {name}", _DOUBLES)
 
@@ -38,8 +43,7 @@ labelled AS (
     SELECT *,
         coalesce(day_of_week IN ('Saturday', 'Sunday'), false)::DOUBLE AS is_weekend,
         coalesce(arr_del15 >= 1, false)::DOUBLE AS label,
-        CASE WHEN ('0x' || md5('42:' || flight_id)[1:8])::BIGINT / 4294967296 < 0.8
-            THEN 'train' ELSE 'test' END AS split_name
+        CASE WHEN {trains("flight_id")} THEN 'train' ELSE 'test' END AS split_name
     FROM clean
 ),
-model_rows AS (SELECT * FROM labelled WHERE arr_delay IS NOT NULL AND {each("{name} IS NOT NULL", FEATURES, " AND ")})"""
+model_rows AS (SELECT * FROM labelled WHERE {each("{name} IS NOT NULL", [*FEATURES, "arr_delay"], " AND ")})"""

@@ -5,7 +5,7 @@ good (56 well-formed fields that fit their types), skipped (no content, or a hea
 rejected. Checking needs no shuffle and no Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from gatelag.columns import SOURCE_COLUMNS, SOURCE_TYPES
 from gatelag.functions import csv_fields
 from gatelag.operators.reshape import every_slot, slot_name
+from gatelag.sources import files
 from gatelag.sources.numbering import number_records
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 GOOD, SKIPPED, REJECTED = "good", "skipped", "rejected"
+# Files that one Spark job takes in: enough to fill a cluster, and the most that a stop can set back.
+FILES_PER_STEP = 1_000
 
 _HEADER_START = "MONTH"
 
@@ -33,12 +36,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(_file_name())
 
 
+def read_named_files(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """``read_lines`` for some of a folder's files."""
+    return read_lines(spark, [f"{folder}/{files.literal_path(name)}" for name in names])
+
+
+def pending_files(offered: DataFrame, finished: DataFrame) -> Iterator[str]:
+    """The ``file_name`` values of one table that are not in another, in order, fetched a partition at a time."""
+    pending = offered.select("file_name").distinct().join(finished, "file_name", "anti")
+    return (row.file_name for row in pending.orderBy("file_name").toLocalIterator())
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``. A good line trades its text for the 56 typed columns; others keep it."""
     records = F.posexplode_outer(csv_fields.parse_record(_content(), SOURCE_TYPES)).alias("parsed", "record")
     is_good = F.col("parsed").isNotNull()
     status = F.when(is_good, GOOD).when(_is_skipped(), SKIPPED).otherwise(REJECTED)
-    judged = lines.select("*", records).withColumns({"status": status, "line_text": F.when(~is_good, F.col("line_text"))})
+    kept_text = F.when(~is_good, F.col("line_text"))
+    judged = lines.select("*", records).withColumns({"status": status, "line_text": kept_text})
     return judged.select(*lines.columns, "status", "record.*").drop(csv_fields.UNPARSED)
 
 
@@ -47,8 +62,8 @@ def good_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") == GOOD).drop("status", "line_text")
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """Of checked lines, the rejected ones unchanged, each with its ``reason``.
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The rejected lines unchanged, each with its ``reason``. Lines that are plainly good are never parsed.
 
     A line has a ``bad_shape`` unless it is 56 well-formed fields. Otherwise it has a ``bad_value``, and
     ``bad_column`` and ``bad_field`` show the first field that does not fit its type.
@@ -63,6 +78,8 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
     fields = F.when(csv_fields.has_fields(_content(), len(SOURCE_TYPES)), csv_fields.split_fields(_content()))
     first_unfit = (F.array_position(F.transform("fields", verdict), False) - 1).cast("int")
+    is_plainly_good = csv_fields.has_layouts(_content(), SOURCE_TYPES.values(), csv_fields.SAFE_LAYOUTS)
+    checked = check_lines(lines.where(~is_plainly_good))
     rejected = checked.where(F.col("status") == REJECTED).withColumn("fields", fields).withColumn("slot", first_unfit)
     return rejected.select(
         *("line_id", "file_name", "line_no"),
@@ -73,6 +90,11 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    """The two tables that lines end up in: typed ``flights``, and the ``quarantine``."""
+    return {"flights": good_rows(check_lines(lines)), "quarantine": rejected_lines(lines)}
+
+
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """Per column, how many fields are empty, ints, doubles, dates and other text, and the type that follows.
 

@@ -119,14 +119,16 @@ def stream_hourly_departures(
     spark: SparkSession, data_dir: str, store: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """A live board of departures and departure delay per airport and hour."""
-    return count_hours(read_feed(spark, data_dir, "departures", options), store or new_folder(spark, "stream"), options)
+    departures = read_feed(spark, data_dir, "departures", options)
+    return count_hours(departures, store or new_folder(spark, "stream"), options)
 
 
 def stream_delay_bursts(
     spark: SparkSession, data_dir: str, store: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Bursts at an airport: departures 15 or more minutes late that follow each other within an hour."""
-    return track_bursts(read_feed(spark, data_dir, "departures", options), store or new_folder(spark, "stream"), options)
+    departures = read_feed(spark, data_dir, "departures", options)
+    return track_bursts(departures, store or new_folder(spark, "stream"), options)
 
 
 def _join_bursts(pieces: GroupedData) -> DataFrame:

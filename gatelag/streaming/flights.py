@@ -22,8 +22,7 @@ def load_lines(lines: DataFrame, store: str, options: StreamOptions = CATCH_UP)
 
     Nothing is held in state, so a line is never too late. Returns the stored flights.
     """
-    checked = deliveries.check_lines(lines)
-    tables = {"flights": deliveries.good_rows(checked), "quarantine": deliveries.rejected_lines(checked)}
+    tables = deliveries.sort_lines(lines)
     writers = {name: append_to(rows, f"{store}/{name}") for name, rows in tables.items()}
     run_writers(lines.sparkSession, writers, store, options)
     return read_stored(lines.sparkSession, f"{store}/flights", tables["flights"].schema)
@@ -46,7 +45,8 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, store: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Load the deliveries as they arrive, and sum up the stored flights by day."""
-    flights = load_lines(read_feed(spark, data_dir, "flight_lines", options), store or new_folder(spark, "stream"), options)
+    lines = read_feed(spark, data_dir, "flight_lines", options)
+    flights = load_lines(lines, store or new_folder(spark, "stream"), options)
     flight_count, *means = delay_measures()
     return flights.groupBy("fl_date").agg(flight_count, F.count_distinct("file_name").alias("n_files"), *means)
 
@@ -55,4 +55,5 @@ def stream_carrier_summary(
     spark: SparkSession, data_dir: str, store: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """The delay report by carrier and month, kept current while flight records arrive."""
-    return summarize_carriers(read_feed(spark, data_dir, "flights", options), store or new_folder(spark, "stream"), options)
+    flights = read_feed(spark, data_dir, "flights", options)
+    return summarize_carriers(flights, store or new_folder(spark, "stream"), options)

@@ -63,7 +63,9 @@ def run_batches(
     run_writers(stream.sparkSession, {name: stream.writeStream.foreachBatch(apply)}, store, options)
 
 
-def run_writers(spark: SparkSession, writers: Mapping[str, DataStreamWriter], store: str, options: StreamOptions) -> None:
+def run_writers(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], store: str, options: StreamOptions
+) -> None:
     """Run streams side by side until all have ended; if one fails, the others are stopped."""
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     running = []

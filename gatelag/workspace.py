@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatelag.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,11 +36,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once, as Parquet: for a large, wide result of which each step reads a few columns."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute a large, wide ``df`` once, as Parquet, for a block whose steps each read a few of its columns.
+
+    The folder is made here under a new name, and removed when the block ends.
+    """
+    spark = df.sparkSession
+    own_folder = new_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(own_folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(own_folder)
+    finally:
+        file_system, location = files.locate(spark, own_folder)
+        file_system.delete(location, True)
 
 
 @contextmanager

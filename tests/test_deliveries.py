@@ -86,9 +86,9 @@ def test_random_lines_are_judged_as_by_hand(spark, ansi):
     assert min(len(good), len(rejected)) > 1000
 
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        checked = deliveries.check_lines(line_table(spark, {"f.csv": lines}))
-        assert_same_rows(deliveries.rejected_lines(checked).drop("file_name", "line_no"), rejected)
-        assert_same_rows(deliveries.good_rows(checked).drop("file_name", "line_no"), good)
+        found = deliveries.sort_lines(line_table(spark, {"f.csv": lines}))
+        assert_same_rows(found["quarantine"].drop("file_name", "line_no"), rejected)
+        assert_same_rows(found["flights"].drop("file_name", "line_no"), good)
 
 
 def test_headers_and_lines_without_content_are_skipped(spark):
@@ -98,12 +98,21 @@ def test_headers_and_lines_without_content_are_skipped(spark):
     assert values(checked, "status") == ["skipped"] * len(skipped) + ["rejected"] * len(rejected) + ["good"]
 
 
+def test_exactly_the_real_days_are_accepted(spark):
+    texts = [f"{year}-{month:02d}-{day:02d}" for year in (2024, 2025) for month in range(14) for day in range(33)]
+    found = deliveries.sort_lines(line_table(spark, {"f.csv": [csv_line(fl_date=text) for text in texts]}))
+    real_days = [day.isoformat() for day in values(found["flights"], "fl_date")]
+    assert len(set(real_days)) == 366 + 365
+    assert sorted(real_days + values(found["quarantine"], "bad_field")) == texts
+
+
 def test_very_long_fields_are_read_whole(spark):
     text = 'x,"' * 300_000 + chr(0xFFFF)
     lines = [csv_line(origin=quoted(text)), csv_line(origin=quoted(text)[:-1]), csv_line(distance="9" * 500_000)]
-    checked = deliveries.check_lines(line_table(spark, {"f.csv": lines}))
-    assert values(deliveries.good_rows(checked), "origin") == [text]
-    assert_same_rows(deliveries.rejected_lines(checked).select("reason", F.length("bad_field")), [("bad_shape", None), ("bad_value", 500_000)])
+    found = deliveries.sort_lines(line_table(spark, {"f.csv": lines}))
+    assert values(found["flights"], "origin") == [text]
+    faults = found["quarantine"].select("reason", F.length("bad_field"))
+    assert_same_rows(faults, [("bad_shape", None), ("bad_value", 500_000)])
 
 
 def test_files_written_by_another_csv_library_load_unchanged(spark, tmp_path):
@@ -113,7 +122,8 @@ def test_files_written_by_another_csv_library_load_unchanged(spark, tmp_path):
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows([HEADER.split(","), record.values(), ["cut", "off"]])
     stored = ingest_folder(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
     loaded = spark.read.parquet(str(tmp_path / "out" / "flights"))
-    assert_same_rows(loaded.select("line_no", "month", "origin", "dest", "arr_delay"), [(2, 12, ' a "b", é ', None, -7.5)])
+    expected = [(2, 12, ' a "b", é ', None, -7.5)]
+    assert_same_rows(loaded.select("line_no", "month", "origin", "dest", "arr_delay"), expected)
     assert_same_rows(stored["quarantine"], [(3, "one.csv", 3, "bad_shape", None, None, '"cut","off"\r')])
 
 
@@ -124,5 +134,6 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
         (tmp_path / name).write_bytes("\n".join(text for file, _, text in lines if file == name).encode())
     expected = [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
     for split_bytes in ("4000", "128m"):
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}):
+        splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+        with session_settings(spark, splitting):
             assert_same_rows(deliveries.read_lines(spark, str(tmp_path)), expected)

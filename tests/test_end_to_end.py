@@ -10,7 +10,7 @@ import pytest
 from gatelag.catalog import QUERIES
 from gatelag.cli import main
 from gatelag.columns import SOURCE_TYPES
-from gatelag.jobs.exploration import REPORT_LAYOUT, run_exploration
+from gatelag.jobs.exploration import REPORT_LAYOUT, describe_file, run_exploration
 from gatelag.plans import correlations_sql, delays_sql, profiles_sql
 from tests.building import HEADER, csv_line
 from tests.comparing import assert_matches_sql, run_sql
@@ -57,7 +57,8 @@ def test_exploration_writes_every_section_and_chart(spark, small_dir, tmp_path,
     figures = pd.read_parquet(output / "report").set_index(["section", "item", "measure"])["figure"]
     for row in run_sql(profiles_sql.DESCRIBE_NUMERIC_SQL, small_dir).to_pylist():
         name, *expected = row.values()
-        assert [figures["describe", name, measure] for measure in REPORT_LAYOUT["describe"][1]] == pytest.approx(expected)
+        reported = [figures["describe", name, measure] for measure in REPORT_LAYOUT["describe"][1]]
+        assert reported == pytest.approx(expected)
 
 
 def test_a_rerun_replaces_the_output_and_undefined_figures_stop_nothing(spark, tiny_dir, tmp_path):
@@ -126,7 +127,15 @@ def test_the_model_commands(tiny_dir, tmp_path):
 def test_queries_and_streams_run_by_name(tiny_dir, tmp_path, capsys):
     assert run("list") == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    assert run("query", "worst_delayed_flights", tiny_dir, "--save-as", tmp_path / "worst", "--vertical", "--rows", 1) == 0
+    options = "--save-as", tmp_path / "worst", "--vertical", "--rows", 1
+    assert run("query", "worst_delayed_flights", tiny_dir, *options) == 0
     assert "RECORD 0" in capsys.readouterr().out and len(pd.read_parquet(tmp_path / "worst")) == 20
     assert run("stream", "stream_carrier_summary", tiny_dir, tmp_path / "store") == 0
     assert "max_arr_delay" in capsys.readouterr().out
+
+
+def test_a_file_is_described_with_inferred_types(spark, small_dir, tmp_path, capsys):
+    path = source_file(small_dir, tmp_path)
+    assert_matches_sql(describe_file(spark, str(path)), profiles_sql.TABLE_SCHEMA_SHAPE_SQL, small_dir)
+    assert run("describe", path) == 0
+    assert "fl_date" in capsys.readouterr().out

@@ -48,7 +48,8 @@ def test_a_missing_late_flag_gives_label_zero(apply):
 
 
 def test_weekend_needs_the_exact_name(apply):
-    assert apply(is_weekend, "string", ["Saturday", "Sunday", "sunday", "Sunday ", "Monday", None]) == [1, 1, 0, 0, 0, 0]
+    names = ["Saturday", "Sunday", "sunday", "Sunday ", "Monday", None]
+    assert apply(is_weekend, "string", names) == [1, 1, 0, 0, 0, 0]
 
 
 def test_impossible_months_get_a_question_mark(apply):
@@ -90,7 +91,8 @@ def test_threshold_flags_are_strict_and_never_null(apply):
 
 
 def test_metric_formats(apply):
-    assert apply(lambda x: format_metric(x, 4, signed=True), "double", [0.04191, -0.5, None]) == ["+0.0419", "-0.5000", None]
+    signed = apply(lambda x: format_metric(x, 4, signed=True), "double", [0.04191, -0.5, None])
+    assert signed == ["+0.0419", "-0.5000", None]
     assert apply(lambda x: format_metric(x, 2), "double", [1218.256]) == ["1218.26"]
     assert apply(lambda x: format_metric(x, 0, grouped=True), "bigint", [1_234_567]) == ["1,234,567"]
 

@@ -119,7 +119,8 @@ def test_explanations_add_up_to_the_prediction_and_credit_the_true_causes(toy):
     assert_same_rows(explained.select("flight_id", "prediction"), score(model, rows).select("flight_id", "prediction"))
 
     seen = explained.join(toy, "flight_id").where(F.col("flight_id") >= 50).toPandas()
-    np.testing.assert_allclose(seen.filter(like="_effect").sum(axis=1) + seen["baseline"], seen["prediction"], atol=1e-9)
+    total_effect = seen.filter(like="_effect").sum(axis=1)
+    np.testing.assert_allclose(seen["baseline"] + total_effect, seen["prediction"], atol=1e-9)
     np.testing.assert_allclose(seen["code_effect"], np.where(seen["code"] == "b", 75, -25), atol=3)
     np.testing.assert_allclose(seen["x_effect"], seen["x"] - 19.5, atol=2)
     assert seen["noise_effect"].abs().max() < 0.5

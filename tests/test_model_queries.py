@@ -12,7 +12,8 @@ from tests.comparing import assert_same_rows, pairwise_auc, run_sql
 
 @pytest.fixture(scope="module")
 def labelled(small_dir) -> pd.DataFrame:
-    return run_sql(f"WITH {MODEL_ROWS} FROM labelled WHERE arr_delay IS NOT NULL", small_dir).to_pandas().set_index("flight_id")
+    flights = run_sql(f"WITH {MODEL_ROWS} FROM labelled WHERE arr_delay IS NOT NULL", small_dir)
+    return flights.to_pandas().set_index("flight_id")
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,8 @@ def test_the_forest_classifier_and_its_export(spark, small_dir, held_out, tmp_pa
     spark.range(3).write.parquet(str(tmp_path / "clf_predictions"))
     result = predictions.forest_classifier_export(spark, small_dir, str(tmp_path))
     found = aligned(result, held_out)
-    area, accuracy = pairwise_auc(held_out["label"], found["probability"]), (found["prediction"] == held_out["label"]).mean()
+    area = pairwise_auc(held_out["label"], found["probability"])
+    accuracy = (found["prediction"] == held_out["label"]).mean()
     assert area > departure_auc(held_out) - 0.03 and accuracy > 1 - held_out["label"].mean()
     assert (found["prediction"] == (found["probability"] > 0.5)).all() and found["origin"].equals(held_out["origin"])
     assert_same_rows(spark.read.parquet(str(tmp_path / "clf_predictions")), result.drop("flight_id", "probability"))
@@ -163,7 +165,11 @@ def test_each_month_is_scored_by_a_model_of_the_earlier_ones(spark, small_dir, e
 
 @pytest.mark.parametrize(
     "query",
-    [predictions.forest_classifier_export, predictions.pre_departure_classifier, predictions.incomplete_flight_classifier],
+    [
+        predictions.forest_classifier_export,
+        predictions.pre_departure_classifier,
+        predictions.incomplete_flight_classifier,
+    ],
 )
 def test_hostile_rows_get_proper_probabilities(spark, awkward_dir, query):
     found = query(spark, awkward_dir).toPandas()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatelag.operators import profile, selection
 from gatelag.operators.audit import audit_findings, audit_summary
 from gatelag.operators.categories import number_categories, spelling_profile
-from gatelag.operators.duplicates import copy_groups
+from gatelag.operators.duplicates import distinct_records
 from gatelag.operators.histogram import histogram
 from gatelag.operators.intervals import group_into_runs
 from gatelag.operators.lookup import join_groups
@@ -88,7 +88,11 @@ def test_keyed_draws_ignore_the_partitioning(spark):
 def test_profiles_accept_any_type_and_column_name(spark):
     schema = "`a.b` float, `odd ``name``` decimal(5,2), value array<int>, slot map<string,int>, at timestamp"
     moment = datetime(2025, 1, 1, tzinfo=UTC)
-    rows = [(1.0, Decimal("2.50"), [], {"k": 1}, moment), (math.inf, None, None, None, None), (math.nan, Decimal(4), [1], {}, None)]
+    rows = [
+        (1.0, Decimal("2.50"), [], {"k": 1}, moment),
+        (math.inf, None, None, None, None),
+        (math.nan, Decimal(4), [1], {}, None),
+    ]
     df = table(spark, schema, rows)
     no_spread = (None,) * 4
     assert_same_rows(
@@ -129,7 +133,7 @@ def test_copies_keep_null_nan_and_empty_text_apart(spark):
         ("a", "bc", -0.0),
     ]
     df = table(spark, "id int, a string, b string, c double", [(no, *row) for no, row in enumerate(contents)])
-    assert_same_rows(copy_groups(df, "id"), [(0, 1, 2), (6, 7, 2)])
+    assert_same_rows(distinct_records(df, "id"), [(0, 1, 2), *[(no, no, 1) for no in range(2, 6)], (6, 7, 2)])
 
 
 def test_an_audit_skips_rows_that_a_rule_cannot_check(spark):
@@ -140,7 +144,8 @@ def test_an_audit_skips_rows_that_a_rule_cannot_check(spark):
 
 
 def test_a_long_interval_carries_a_run_past_the_short_ones_inside_it(spark):
-    df = table(spark, "k int, low int, high int", [(1, 0, 10), (1, 1, 2), (1, 12, 12), (1, 15, 15), (1, 15, 15), (2, 13, 13)])
+    intervals = [(1, 0, 10), (1, 1, 2), (1, 12, 12), (1, 15, 15), (1, 15, 15), (2, 13, 13)]
+    df = table(spark, "k int, low int, high int", intervals)
     runs = group_into_runs(df, ["k"], F.col("low"), F.col("high"), max_gap=2).agg(F.min("low"), F.max("high"))
     assert_same_rows(runs.drop("run_no"), [(1, 0, 12), (1, 15, 15), (2, 13, 13)])
 

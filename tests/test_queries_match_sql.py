@@ -14,6 +14,7 @@ from gatelag.plans import (
     features_sql,
     profiles_sql,
     quality_sql,
+    reliability_sql,
 )
 from gatelag.streaming import results_sql
 from tests.comparing import assert_matches_sql
@@ -24,6 +25,7 @@ SQL_MODULES = (
     delays_sql,
     drilldowns_sql,
     fair_rankings_sql,
+    reliability_sql,
     correlations_sql,
     charts_sql,
     features_sql,

@@ -50,7 +50,8 @@ def test_exact_quantiles_take_the_nearest_rank(spark, chance):
     rows = [(size, value) for size, group in groups.items() for value in [*group, None]]
     shares = {"p7": Fraction(7, 100), "median": Fraction(1, 2), "top": Fraction(1)}
     expected = [
-        (size, size, *[group[math.ceil(share * size) - 1] for share in shares.values()]) for size, group in groups.items()
+        (size, size, *[group[math.ceil(share * size) - 1] for share in shares.values()])
+        for size, group in groups.items()
     ]
     assert_same_rows(exact_quantiles(table(spark, "k int, x int", rows), ["k"], "x", shares), expected)
 

@@ -38,7 +38,8 @@ def send(tiny_dir, tmp_path):
     """Deliver hand-made messages as one more file of a feed."""
 
     def send_file(name: str, *messages: dict) -> None:
-        deliver(tmp_path / "feed", name, pa.Table.from_pylist(list(messages), pq.read_schema(f"{tiny_dir}/{name}.parquet")))
+        schema = pq.read_schema(f"{tiny_dir}/{name}.parquet")
+        deliver(tmp_path / "feed", name, pa.Table.from_pylist(list(messages), schema))
 
     return send_file
 
@@ -54,7 +55,9 @@ def leg(leg_id: int, departed_at: datetime | None, delay: int | None = 20, recei
     return {"leg_id": leg_id, "origin": "A", "departed_at": departed_at, "received_at": received_at, "dep_delay": delay}
 
 
-def report(report_id: int, leg_id: int | None, reported_at: datetime | None, outcome: str | None = "landed", **more) -> dict:
+def report(
+    report_id: int, leg_id: int | None, reported_at: datetime | None, outcome: str | None = "landed", **more
+) -> dict:
     return {"report_id": report_id, "leg_id": leg_id, "reported_at": reported_at, "outcome": outcome, **more}
 
 
@@ -124,7 +127,8 @@ def test_a_landing_replaces_the_unmatched_row_whichever_comes_first(send, run):
 
 def test_reports_insert_correct_withdraw_and_revive(spark, tmp_path, send, run):
     homeless = report(90, None, NOON)
-    send("arrival_reports", report(10, 1, NOON), report(20, 2, at(1), "withdrawn"), report(30, 3, NOON, "withdrawn"), homeless)
+    withdrawals = report(20, 2, at(1), "withdrawn"), report(30, 3, NOON, "withdrawn")
+    send("arrival_reports", report(10, 1, NOON), *withdrawals, homeless)
     send("arrival_reports", report(40, 4, NOON), report(50, 5, NOON), homeless)
     assert sorted(values(run(arrivals.arrival_upsert), "leg_id")) == [1, 4, 5]
     later = report(11, 1, NOON, None, arr_delay=math.nan), report(29, 3, at(1)), report(41, 4, at(1), "withdrawn")
