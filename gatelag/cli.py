@@ -105,7 +105,9 @@ def _forecast(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a named query; the list command shows the names."""
-    result = catalog.QUERIES[given.name](spark, given.data_dir)
+    query = catalog.QUERIES[given.name]
+    folder_parameters = inspect.signature(query).parameters.keys() & {"output_dir", "store"}
+    result = query(spark, given.data_dir, **dict.fromkeys(folder_parameters, given.output_dir))
     return write_table(result, given.save_as) if given.save_as else result
 
 
@@ -147,6 +149,7 @@ def _parser() -> ArgumentParser:
     command("forecast", _forecast, "model_dir", "departures", "output")
     query = command("query", _query, "data_dir", choices=list(catalog.QUERIES))
     query.add_argument("--save-as", help="also write the result as this Parquet table")
+    query.add_argument("--output-dir", help="where a query that writes exports, metrics or state keeps them")
     stream = command("stream", _stream, "data_dir", "store", choices=list(catalog.STREAMS))
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.missing import number
 from gatelag.models.encoding import FeatureSet
-from gatelag.models.fitting import count_training_rows
+from gatelag.models.fitting import require_rows
 
 N_HASHED_SLOTS = 2**14
 
@@ -22,8 +22,9 @@ def fit_additive_classifier(
     known beforehand. The L1 penalty falls with the root of the row count, as sampling noise does: a rare
     airport gets a weight only once there is evidence for it, at any size of table.
     """
+    require_rows(train)
     hasher = FeatureHasher(inputCols=features.columns, outputCol="features", numFeatures=N_HASHED_SLOTS)
-    penalty = shrinkage / count_training_rows(train) ** 0.5
+    penalty = shrinkage / train.count() ** 0.5
     logistic = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=max_iterations)
     return Pipeline(stages=[hasher, logistic]).fit(train)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from gatelag.columns import CATEGORIES, NUMERIC_FEATURES
 from gatelag.operators.categories import number_categories
+from gatelag.operators.lookup import broadcast_if_small
 from gatelag.operators.profile import describe_columns
 from gatelag.operators.reshape import stack
-from gatelag.workspace import materialize
 
 # A model carries its numbering into every task, and a forest needs a bin for each category.
 MAX_CATEGORIES = 20_000
@@ -60,21 +60,15 @@ def fit_indexer(train: DataFrame, names: Sequence[str], max_categories: int = MA
     return indexer.fit(train)
 
 
-def index_categories(
-    rows: DataFrame, train: DataFrame, names: Sequence[str], max_categories: int = MAX_CATEGORIES
-) -> DataFrame:
-    """Add each category column's index: by lookup in the task, or by joins if the numbering is too large."""
-    try:
-        return fit_indexer(train, names, max_categories).transform(rows)
-    except TooManyCategoriesError:
-        numbering = materialize(number_categories(train, names))
+def index_categories(rows: DataFrame, train: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What ``fit_indexer`` does, done by joins, so that the numbering may be of any size."""
+    numbering = broadcast_if_small(number_categories(train, names))
+    unseen = {row.column_name: row.category_idx for row in numbering.where(F.col("category").isNull()).collect()}
     for name in names:
-        index = index_name(name)
-        of_column = numbering.where(F.col("column_name") == name)
-        lookup = of_column.select(F.col("category").alias(name), F.col("category_idx").alias(index))
-        unseen = of_column.agg(F.max("category_idx")).scalar()
-        rows = rows.join(lookup, name, "left").withColumn(index, F.coalesce(index, unseen).cast("double"))
-    return rows
+        index = F.col("category_idx").cast("double").alias(index_name(name))
+        lookup = numbering.where(F.col("column_name") == name).select(F.col("category").alias(name), index)
+        rows = rows.join(lookup, name, "left")
+    return rows.fillna({index_name(name): unseen[name] for name in names})
 
 
 def assembler(features: FeatureSet = FLIGHT_FEATURES) -> VectorAssembler:

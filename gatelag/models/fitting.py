@@ -1,23 +1,15 @@
 """Fitting estimators together with their feature encoding."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from gatelag.columns import FLIGHT_ID
 from gatelag.concurrency import map_concurrently
 from gatelag.models.encoding import FLIGHT_FEATURES, FeatureSet, fit_encoder, fit_scaler
-from gatelag.workspace import cached, materialize
-
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 1_000, 500_000
-MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
-
-_FORESTS = (RandomForestClassifier, RandomForestRegressor)
+from gatelag.models.forests import Forest, ForestTrainer
+from gatelag.workspace import cached
 
 
 def fit_pipeline(
@@ -31,14 +23,15 @@ def fit_pipelines(
     train: DataFrame, estimators: Sequence[Estimator], features: FeatureSet = FLIGHT_FEATURES, key: str = FLIGHT_ID
 ) -> list[PipelineModel]:
     """Fit several estimators side by side on one encoding. Those that read ``scaled_features`` get a scaler."""
-    n_rows = count_training_rows(train)
+    require_rows(train)
     encoder = fit_encoder(train, features)
-    forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, _FORESTS)})
-    layout = _ForestLayout.of(train, n_rows, encoder, features, key, forest_targets) if forest_targets else None
+    forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, Forest)})
+    order = [*features.numeric[:1], *features.categorical]
+    forests = ForestTrainer(train, encoder, key, order, forest_targets) if forest_targets else None
 
     def fit(estimator: Estimator) -> list[Model]:
-        if isinstance(estimator, _FORESTS):
-            return [layout.fit(estimator)]
+        if isinstance(estimator, Forest):
+            return [forests.fit(estimator)]
         with cached(encoder.transform(train).select("features", estimator.getLabelCol())) as encoded:
             if estimator.getFeaturesCol() != "scaled_features":
                 return [estimator.fit(encoded)]
@@ -48,54 +41,7 @@ def fit_pipelines(
     return [PipelineModel([*encoder.stages, *rest]) for rest in map_concurrently(train.sparkSession, fit, estimators)]
 
 
-def count_training_rows(train: DataFrame) -> int:
-    """The number of rows; an empty table is refused, as Spark's own error would not say what is wrong."""
-    n_rows = train.count()
-    if n_rows == 0:
+def require_rows(train: DataFrame) -> None:
+    """Refuse an empty table, as Spark's own error would not say what is wrong."""
+    if train.isEmpty():
         raise ValueError("there are no rows to train on")
-    return n_rows
-
-
-@dataclass(frozen=True)
-class _ForestLayout:
-    """Training vectors arranged for growing forests."""
-
-    vectors: DataFrame
-    rows_per_task: int
-    min_bins: int
-
-    @classmethod
-    def of(
-        cls, train: DataFrame, n_rows: int, encoder: PipelineModel, features: FeatureSet, key: str, targets: list[str]
-    ) -> "_ForestLayout":
-        """Spread the rows evenly by key, sort each partition and checkpoint them.
-
-        Spark draws a tree's sample by position in the partition, so a fixed order makes a forest repeatable,
-        also when a lost task is rerun. Sorting by features sends neighbouring rows to the same nodes and
-        bins, which suits the processor's caches.
-        """
-        n_cores = train.sparkSession.sparkContext.defaultParallelism
-        n_waves = math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK))
-        n_tasks = min(n_waves * n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        order = [*features.numeric[:1], *features.categorical, key]
-        ordered = train.repartition(n_tasks, key).sortWithinPartitions(*order)
-        vectors = materialize(encoder.transform(ordered).select("features", *targets))
-        most_categories = max(map(len, encoder.stages[0].labelsArray)) + 1
-        if n_rows < most_categories:
-            # Spark allows no more bins than rows. Doubling every row changes no share or mean.
-            vectors = vectors.unionByName(vectors)
-        return cls(vectors, math.ceil(n_rows / n_tasks), most_categories)
-
-    def fit(self, forest: RandomForestClassifier | RandomForestRegressor) -> Model:
-        """Grow a forest, with enough bins for every category.
-
-        Each pass over the rows splits as many nodes as fit the histogram memory. Large tasks get much of it,
-        to save passes; small ones would spend more time on allocating it than on reading their rows again.
-        """
-        memory = max(MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB * self.rows_per_task // MAX_ROWS_PER_TASK)
-        settings = {forest.maxBins: max(forest.getMaxBins(), self.min_bins), forest.maxMemoryInMB: memory}
-        if isinstance(forest, RandomForestRegressor):
-            return forest.fit(self.vectors, settings)
-        # Declaring both classes saves a scan, and gives one that happens to be absent a chance of 0.
-        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return forest.fit(self.vectors.withMetadata(forest.getLabelCol(), binary), settings)

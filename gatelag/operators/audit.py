@@ -1,30 +1,38 @@
-"""Checking rows against named rules, all rules in one scan."""
+"""Checking rows against named rules."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelag.functions.missing import all_of
+from gatelag.operators.reshape import every_slot, slot_name, stack
+from gatelag.workspace import materialize
 
-def audit_summary(df: DataFrame, row_id: str, rules: Mapping[str, Column]) -> DataFrame:
-    """Per ``rule_name``: ``n_checked``, ``n_failed`` and the lowest failing id as ``first_id``.
 
-    A rule is true where it holds, false where it is broken and null where it cannot be checked.
+class Audit(NamedTuple):
+    """``summary`` has ``n_checked``, ``n_failed`` and ``first_id`` per rule; ``findings`` lists every breach."""
+
+    summary: DataFrame
+    findings: DataFrame
+
+
+def audit(df: DataFrame, row_id: str, rules: Mapping[str, Column]) -> Audit:
+    """Check all rules in one scan. A rule is true where it holds, and null where it cannot be checked.
+
+    Rows that break no rule lose their id and are counted away before the shuffle.
     """
-    verdicts = df.select(F.col(row_id).alias("row_id"), *[rule.alias(name) for name, rule in rules.items()])
-    tallies = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count(name).alias("n_checked"),
-            F.count_if(~F.col(name)).alias("n_failed"),
-            F.min(F.when(~F.col(name), F.col("row_id"))).alias("first_id"),
-        )
-        for name in rules
-    ]
-    return verdicts.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
-
-
-def audit_findings(df: DataFrame, row_id: str, rules: Mapping[str, Column]) -> DataFrame:
-    """One row per id and ``rule_name`` that the row breaks."""
-    broken = F.array(*[F.when(~rule, name) for name, rule in rules.items()])
-    return df.select(row_id, F.explode(broken).alias("rule_name")).where(F.col("rule_name").isNotNull())
+    verdicts = df.select(row_id, *[rule.alias(name) for name, rule in rules.items()])
+    failing_id = F.when(~all_of(map(F.col, rules)), F.col(row_id)).alias(row_id)
+    tallies = materialize(verdicts.groupBy(failing_id, *rules).agg(F.count("*").alias("n")))
+
+    checks, holds = stack(tallies, map(F.col, rules), [row_id, "n"]), F.col("value")
+    rule_name = slot_name(rules).alias("rule_name")
+    by_rule = every_slot(checks, len(rules)).groupBy(rule_name)
+    summary = by_rule.agg(
+        F.sum(F.when(holds.isNotNull(), F.col("n")).otherwise(0)).alias("n_checked"),
+        F.sum(F.when(~holds, F.col("n")).otherwise(0)).alias("n_failed"),
+        F.min(F.when(~holds, F.col(row_id))).alias("first_id"),
+    )
+    return Audit(summary, checks.where(~holds).select(row_id, rule_name))

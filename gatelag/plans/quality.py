@@ -9,7 +9,7 @@ from gatelag.columns import CATEGORIES, CAUSES, FLIGHT_ID
 from gatelag.functions.delays import LATE_MINUTES
 from gatelag.functions.missing import number
 from gatelag.functions.times import weekday_name
-from gatelag.operators.audit import audit_findings, audit_summary
+from gatelag.operators.audit import audit
 from gatelag.operators.categories import spelling_profile
 from gatelag.operators.duplicates import distinct_records
 from gatelag.operators.lookup import broadcast_if_small
@@ -55,9 +55,9 @@ def consistency_rules() -> dict[str, Column]:
 
 def consistency_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each consistency rule is broken. Every breach is listed in ``<output_dir>/findings``."""
-    flights, rules = read_flights(spark, data_dir), consistency_rules()
-    write_table(audit_findings(flights, FLIGHT_ID, rules), f"{output_dir or new_folder(spark, 'audit')}/findings")
-    return audit_summary(flights, FLIGHT_ID, rules).withColumnRenamed("first_id", "first_flight_id")
+    summary, findings = audit(read_flights(spark, data_dir), FLIGHT_ID, consistency_rules())
+    write_table(findings, f"{output_dir or new_folder(spark, 'audit')}/findings")
+    return summary.withColumnRenamed("first_id", "first_flight_id")
 
 
 def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:

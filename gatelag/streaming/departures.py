@@ -69,7 +69,7 @@ def count_hours(departures: DataFrame, store: str, options: StreamOptions = CATC
             F.count(delay).alias("n_delays"),
             F.sum(delay).alias("delay_sum"),
         )
-        table.merge(totals, add_up, batch_id)
+        table.merge(materialize(totals), add_up, batch_id)
 
     timely = without_replays(departures.where(is_timely()).select(*_LEG_COLUMNS), options)
     stale = without_replays(departures.where(~is_timely()), options)

@@ -130,6 +130,8 @@ def test_queries_and_streams_run_by_name(tiny_dir, tmp_path, capsys):
     options = "--save-as", tmp_path / "worst", "--vertical", "--rows", 1
     assert run("query", "worst_delayed_flights", tiny_dir, *options) == 0
     assert "RECORD 0" in capsys.readouterr().out and len(pd.read_parquet(tmp_path / "worst")) == 20
+    assert run("query", "consistency_audit", tiny_dir, "--output-dir", tmp_path / "audit") == 0
+    assert list(pd.read_parquet(tmp_path / "audit" / "findings")) == ["flight_id", "rule_name"]
     assert run("stream", "stream_carrier_summary", tiny_dir, tmp_path / "store") == 0
     assert "max_arr_delay" in capsys.readouterr().out
 

@@ -47,12 +47,12 @@ def toy(spark):
     return rows.withColumns({"arr_delay": delay, "label": (delay >= 30).cast("double")})
 
 
-@pytest.mark.parametrize("max_categories", [10, 1], ids=["by lookup", "by joins"])
-def test_unseen_and_null_categories_share_the_last_index(spark, max_categories):
+def test_unseen_and_null_categories_share_the_last_index(spark):
     train = table(spark, "a string, b string", [("y", "k"), ("x", "k"), ("z", "k"), ("z", "k"), (None, "k")])
     rows = table(spark, "a string, b string", [("z", "k"), ("x", "new"), ("y", None), ("new", "k"), (None, "k")])
-    indexed = index_categories(rows, train, ["a", "b"], max_categories).select("a", "a_idx", "b_idx")
-    assert_same_rows(indexed, [("z", 0.0, 0.0), ("x", 1.0, 1.0), ("y", 2.0, 1.0), ("new", 3.0, 0.0), (None, 3.0, 0.0)])
+    expected = [("z", 0.0, 0.0), ("x", 1.0, 1.0), ("y", 2.0, 1.0), ("new", 3.0, 0.0), (None, 3.0, 0.0)]
+    for indexed in (fit_indexer(train, ["a", "b"]).transform(rows), index_categories(rows, train, ["a", "b"])):
+        assert_same_rows(indexed.select("a", "a_idx", "b_idx"), expected)
 
 
 def test_free_text_is_refused_as_a_model_category(toy):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatelag.operators import profile, selection
-from gatelag.operators.audit import audit_findings, audit_summary
+from gatelag.operators.audit import audit
 from gatelag.operators.categories import number_categories, spelling_profile
 from gatelag.operators.duplicates import distinct_records
 from gatelag.operators.histogram import histogram
@@ -139,8 +139,9 @@ def test_copies_keep_null_nan_and_empty_text_apart(spark):
 def test_an_audit_skips_rows_that_a_rule_cannot_check(spark):
     df = table(spark, "id int, x int", [(3, -1), (2, -20), (1, None), (4, 5)])
     rules = {"positive": F.col("x") > 0, "small": F.abs("x") < 10, "known": F.col("x") < 99}
-    assert_same_rows(audit_summary(df, "id", rules), [("positive", 3, 2, 2), ("small", 3, 1, 2), ("known", 3, 0, None)])
-    assert_same_rows(audit_findings(df, "id", rules), [(3, "positive"), (2, "positive"), (2, "small")])
+    summary, findings = audit(df, "id", rules)
+    assert_same_rows(summary, [("positive", 3, 2, 2), ("small", 3, 1, 2), ("known", 3, 0, None)])
+    assert_same_rows(findings, [(3, "positive"), (2, "positive"), (2, "small")])
 
 
 def test_a_long_interval_carries_a_run_past_the_short_ones_inside_it(spark):
