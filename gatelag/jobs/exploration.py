@@ -23,9 +23,9 @@ from gatelag.operators.selection import require_columns
 from gatelag.operators.summaries import delay_subtotals
 from gatelag.plans import charts, delays
 from gatelag.plans.correlations import correlation_ranking
-from gatelag.sources.csv_files import read_csv, read_flight_file, with_declared_types, with_flight_id
+from gatelag.sources.csv_files import parsed_once, read_csv, read_flight_file, with_declared_types
 from gatelag.sources.tables import write_table, write_tables
-from gatelag.workspace import materialize, staged
+from gatelag.workspace import materialize
 
 BREAKDOWN_KEYS = ("day_of_week", "month", "mkt_carrier", "origin")
 NEEDED_COLUMNS = (*BREAKDOWN_KEYS, *MEASURES, "arr_del15", "longturnaround")
@@ -61,7 +61,7 @@ def run_exploration(
     flight_file = read_flight_file(spark, input_path, infer_types, csv_options)
     require_columns(flight_file, NEEDED_COLUMNS)
     schema = profile.schema_report(flight_file.drop(FLIGHT_ID))
-    with staged(_without_unused_text(with_flight_id(flight_file)), "flights") as as_read:
+    with parsed_once(_without_unused_text(flight_file)) as as_read:
         flights = with_declared_types(as_read, NEEDED_COLUMNS)
         sections = _sections(as_read.drop(FLIGHT_ID), flights)
         stored = write_tables(spark, {"schema": schema, **sections, **_charts(flights, sections)}, output_dir)

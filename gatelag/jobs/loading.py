@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelag.columns import SOURCE_SCHEMA
+from gatelag.operators.lookup import broadcast_if_small
 from gatelag.sources import deliveries
 from gatelag.sources.tables import read_stored, read_table
 from gatelag.sources.versioned import VersionedTable
@@ -37,9 +38,10 @@ class DeliveryLoader:
         return self._ledger.read()
 
     def flights(self) -> DataFrame:
-        """The loaded rows, each with the file and line that it came from."""
+        """The rows of the finished files, each with the file and line that it came from."""
         schema = f"line_no bigint, {SOURCE_SCHEMA}, file_name string"
-        return read_stored(self._spark, f"{self._store}/flights", schema)
+        finished = broadcast_if_small(self.ledger().select("file_name"))
+        return read_stored(self._spark, f"{self._store}/flights", schema).join(finished, "file_name", "semi")
 
     def load_lines(self, lines: DataFrame, max_files: int | None = None) -> int:
         """Load the unfinished files of a table of lines, or the first ``max_files``; return how many."""
@@ -54,7 +56,7 @@ class DeliveryLoader:
         names = islice(deliveries.pending_files(offered, self.ledger()), max_files)
         n_loaded = 0
         for step in batched(names, self._files_per_step):
-            with cached(deliveries.check_lines(read(step))) as checked:
+            with cached(deliveries.check_lines(read(step)).drop("line_text")) as checked:
                 self._write_rows(checked)
                 self._record_files(checked)
             n_loaded += len(step)

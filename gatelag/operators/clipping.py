@@ -35,9 +35,9 @@ def sigma_clip(
 
     remaining, settled = counts, []
     while not remaining.groupBy(key).count().where(F.col("count") > max_values_per_task).isEmpty():
-        judged = materialize(_judge(remaining, key, n_sigmas))
-        settled.append(_summarize(judged.where(~F.col("has_outliers")), key, n_passes=len(settled)))
-        remaining = judged.where(F.col("has_outliers") & ~F.col("is_outlier")).select(*counts.columns)
+        marked = materialize(_mark_outliers(remaining, key, n_sigmas))
+        settled.append(_summarize(marked.where(~F.col("has_outliers")), key, n_passes=len(settled)))
+        remaining = marked.where(F.col("has_outliers") & ~F.col("is_outlier")).select(*counts.columns)
     settled.append(_clip_in_tasks(remaining, key, n_sigmas, passes_before=len(settled)))
 
     sizes = counts.groupBy(key).agg(F.sum("n").alias("n_rows"))
@@ -53,7 +53,8 @@ def _is_far(deviation, size, squares, n_sigmas: float):
     return deviation * deviation * (size - 1) > n_sigmas**2 * squares
 
 
-def _judge(counts: DataFrame, key: str, n_sigmas: float) -> DataFrame:
+def _mark_outliers(counts: DataFrame, key: str, n_sigmas: float) -> DataFrame:
+    """One distributed pass: whether each value ``is_outlier``, and whether its group ``has_outliers``."""
     n, size, deviation = F.col("n"), F.col("size"), F.col("deviation")
     sums = counts.groupBy(key).agg(F.sum(n).alias("size"), F.sum(n * F.col("value")).alias("total"))
     centred = join_groups(counts, broadcast_if_small(sums), [key])

@@ -48,7 +48,9 @@ def additive_effects(
     return backfit(links, len(factors), n_sweeps).select(
         slot_name(factors).alias("factor"),
         F.col("level").alias("factor_level"),
-        *("n_rows", "raw_effect", "adjusted_effect"),
+        "n_rows",
+        "raw_effect",
+        "adjusted_effect",
     )
 
 

@@ -14,7 +14,8 @@ from gatelag.columns import SOURCE_COLUMNS, SOURCE_TYPES
 from gatelag.functions import csv_fields
 from gatelag.operators.reshape import every_slot, slot_name
 from gatelag.sources import files
-from gatelag.sources.numbering import number_records
+from gatelag.sources.numbering import mark_positions, number_records
+from gatelag.workspace import materialize
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 GOOD, SKIPPED, REJECTED = "good", "skipped", "rejected"
@@ -28,7 +29,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The lines of a folder or list of CSV files. ``line_id`` is unique among the files read together."""
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
     named = text.select(_file_name(), F.col("value").alias("line_text"))
-    return number_records(named, "line_id", in_file="line_no").select(*LINE_COLUMNS)
+    return number_records(materialize(mark_positions(named)), "line_id", in_file="line_no").select(*LINE_COLUMNS)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,13 +49,11 @@ def pending_files(offered: DataFrame, finished: DataFrame) -> Iterator[str]:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``status``. A good line trades its text for the 56 typed columns; others keep it."""
+    """Add each line's ``status`` and the 56 typed columns, which are null unless it is good."""
     records = F.posexplode_outer(csv_fields.parse_record(_content(), SOURCE_TYPES)).alias("parsed", "record")
-    is_good = F.col("parsed").isNotNull()
-    status = F.when(is_good, GOOD).when(_is_skipped(), SKIPPED).otherwise(REJECTED)
-    kept_text = F.when(~is_good, F.col("line_text"))
-    judged = lines.select("*", records).withColumns({"status": status, "line_text": kept_text})
-    return judged.select(*lines.columns, "status", "record.*").drop(csv_fields.UNPARSED)
+    status = F.when(F.col("parsed").isNotNull(), GOOD).when(_is_skipped(), SKIPPED).otherwise(REJECTED)
+    checked = lines.select("*", records).select(*lines.columns, status.alias("status"), "record.*")
+    return checked.drop(csv_fields.UNPARSED)
 
 
 def good_rows(checked: DataFrame) -> DataFrame:
@@ -82,7 +81,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     checked = check_lines(lines.where(~is_plainly_good))
     rejected = checked.where(F.col("status") == REJECTED).withColumn("fields", fields).withColumn("slot", first_unfit)
     return rejected.select(
-        *("line_id", "file_name", "line_no"),
+        "line_id",
+        "file_name",
+        "line_no",
         F.when(F.col("fields").isNull(), "bad_shape").otherwise("bad_value").alias("reason"),
         slot_name(SOURCE_COLUMNS).alias("bad_column"),
         F.get("fields", "slot").alias("bad_field"),

@@ -138,6 +138,7 @@ def test_queries_and_streams_run_by_name(tiny_dir, tmp_path, capsys):
 
 def test_a_file_is_described_with_inferred_types(spark, small_dir, tmp_path, capsys):
     path = source_file(small_dir, tmp_path)
-    assert_matches_sql(describe_file(spark, str(path)), profiles_sql.TABLE_SCHEMA_SHAPE_SQL, small_dir)
+    as_in_header = f"SELECT * REPLACE (upper(column_name) AS column_name) FROM ({profiles_sql.TABLE_SCHEMA_SHAPE_SQL})"
+    assert_matches_sql(describe_file(spark, str(path)), as_in_header, small_dir)
     assert run("describe", path) == 0
     assert "fl_date" in capsys.readouterr().out
