@@ -21,6 +21,7 @@ from gatelag.streaming.running import StreamOptions
 
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_WHOLE_REPORT = 1_000
 _PATHS = {
     "input": "a headed CSV flight file, or a folder of them",
     "output": "the folder to write; tables of an earlier run are replaced",
@@ -133,9 +134,10 @@ def _parser() -> ArgumentParser:
         options.add_argument("--vertical", action="store_true", help="show one line per column")
         return options
 
-    command("describe", _describe, "input")
+    command("describe", _describe, "input").set_defaults(rows=_WHOLE_REPORT)
     for name, run in (("explore", _explore), ("train", _train)):
         job = command(name, run, "input", "output")
+        job.set_defaults(rows=_WHOLE_REPORT)
         job.add_argument("--infer-types", action="store_true", help="infer the types, which costs a pass")
         job.add_argument(
             "--csv-option", type=_setting, action="append", default=[], help="NAME=VALUE for Spark's CSV reader"
@@ -144,7 +146,7 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, "csv_dir", "store")
     load.add_argument("--max-files", type=int, help="stop after this many files")
     command("merge", _merge, "flights", "csv_dir", "store")
-    command("update-statistics", _update_statistics, "flights", "csv_dir", "store")
+    command("update-statistics", _update_statistics, "flights", "csv_dir", "store").set_defaults(rows=_WHOLE_REPORT)
     command("save-model", _save_model, "flights", "model_dir")
     command("forecast", _forecast, "model_dir", "departures", "output")
     query = command("query", _query, "data_dir", choices=list(catalog.QUERIES))

@@ -111,7 +111,7 @@ def test_the_delivery_commands(tiny_dir, tmp_path, capsys):
     assert "bad_value|distance" in capsys.readouterr().out
     assert run("load", incoming, tmp_path / "store") == 0
     assert "1.csv" in capsys.readouterr().out
-    assert run("update-statistics", flights, incoming, tmp_path / "store", "--rows", 24) == 0
+    assert run("update-statistics", flights, incoming, tmp_path / "store") == 0
     assert "99999.0" in capsys.readouterr().out
     assert run("merge", flights, incoming, tmp_path / "store") == 0
     assert len(list(tmp_path.glob("store/history/versions/*.json"))) == 2
@@ -141,4 +141,4 @@ def test_a_file_is_described_with_inferred_types(spark, small_dir, tmp_path, cap
     as_in_header = f"SELECT * REPLACE (upper(column_name) AS column_name) FROM ({profiles_sql.TABLE_SCHEMA_SHAPE_SQL})"
     assert_matches_sql(describe_file(spark, str(path)), as_in_header, small_dir)
     assert run("describe", path) == 0
-    assert "fl_date" in capsys.readouterr().out
+    assert "DAY_OF_WEEK" in capsys.readouterr().out
