@@ -26,8 +26,7 @@ def fit_pipelines(
     require_rows(train)
     encoder = fit_encoder(train, features)
     forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, Forest)})
-    order = [*features.numeric[:1], *features.categorical]
-    forests = ForestTrainer(train, encoder, key, order, forest_targets) if forest_targets else None
+    forests = ForestTrainer(train, encoder, key, forest_targets) if forest_targets else None
 
     def fit(estimator: Estimator) -> list[Model]:
         if isinstance(estimator, Forest):

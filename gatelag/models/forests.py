@@ -3,14 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from gatelag.workspace import materialize
 
 Forest = RandomForestClassifier | RandomForestRegressor
+ForestModel = RandomForestClassificationModel | RandomForestRegressionModel
 
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 1_000, 500_000
 MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
@@ -18,21 +19,29 @@ MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def in_tree_order(rows: DataFrame, encoder: PipelineModel, *then_by: str) -> DataFrame:
+    """Sort each partition by the first numeric feature and the categories.
+
+    Neighbouring rows then take the same paths through the trees, which suits the processor's caches. That
+    saves far more time than the sort takes, both in growing a forest and in scoring with it.
+    """
+    indexer, assembler, *_ = encoder.stages
+    numbers = [name for name in assembler.getInputCols() if name not in indexer.getOutputCols()]
+    return rows.sortWithinPartitions(*numbers[:1], *indexer.getInputCols(), *then_by)
+
+
 class ForestTrainer:
     """Training vectors, spread evenly by key, sorted and checkpointed once for any number of forests.
 
-    Spark draws a tree's sample by position in the partition, so a fixed order makes a forest repeatable, also
-    when a lost task is rerun. Sorting first by telling features (``order``) sends neighbouring rows to the same
-    nodes and bins, which suits the processor's caches.
+    Spark draws a tree's sample by position in the partition, so a fixed order makes a forest repeatable on a
+    cluster of one size, also when a lost task is rerun.
     """
 
-    def __init__(
-        self, train: DataFrame, encoder: PipelineModel, key: str, order: Sequence[str], targets: Sequence[str]
-    ):
+    def __init__(self, train: DataFrame, encoder: PipelineModel, key: str, targets: Sequence[str]):
         n_rows, n_cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
         n_waves = math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK))
         n_tasks = min(n_waves * n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        ordered = train.repartition(n_tasks, key).sortWithinPartitions(*order, key)
+        ordered = in_tree_order(train.repartition(n_tasks, key), encoder, key)
 
         self._vectors = materialize(encoder.transform(ordered).select("features", *targets))
         self._rows_per_task = math.ceil(n_rows / n_tasks)
@@ -41,7 +50,7 @@ class ForestTrainer:
             # Spark allows no more bins than rows. Doubling every row changes no share or mean.
             self._vectors = self._vectors.unionByName(self._vectors)
 
-    def fit(self, forest: Forest) -> Model:
+    def fit(self, forest: Forest) -> ForestModel:
         """Grow a forest, with enough bins for every category.
 
         Each pass over the rows splits as many nodes as fit the histogram memory. Large tasks get much of it,

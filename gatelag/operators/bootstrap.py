@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from gatelag.functions.draws import SEED, random_below
 from gatelag.operators.lookup import broadcast_if_small, join_groups
 from gatelag.operators.selection import complete_cases
+from gatelag.session import shuffle_partitions
+from gatelag.workspace import materialize
 
 
 def block_bootstrap(
@@ -22,16 +24,17 @@ def block_bootstrap(
     blocks = blocks.agg(F.count("*").alias("n"), F.sum(name).alias("total")).withColumns(
         {"block_no": F.row_number().over(group.orderBy(block)) - 1, "n_blocks": F.count("*").over(group)}
     )
-    blocks = broadcast_if_small(blocks)
+    blocks = materialize(blocks)
     mean = (F.sum("total") / F.sum("n")).alias("mean_value")
 
     drawn = random_below(F.col("n_blocks"), key, "block_no", "resample", purpose="bootstrap", seed=seed)
     draws = (
         blocks.where(F.col("n_blocks") >= min_blocks)
+        .repartition(shuffle_partitions(df.sparkSession), key, "block_no")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(n_resamples))))
         .select(key, "resample", drawn.cast("int").alias("block_no"))
     )
-    resampled = join_groups(draws, blocks, [key, "block_no"]).groupBy(key, "resample").agg(mean)
+    resampled = join_groups(draws, broadcast_if_small(blocks), [key, "block_no"]).groupBy(key, "resample").agg(mean)
     error_bars = resampled.groupBy(key).agg(
         F.stddev_samp("mean_value").alias("std_error"),
         F.percentile("mean_value", 0.025).alias("low_95"),

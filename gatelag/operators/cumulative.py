@@ -6,6 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatelag.session import shuffle_partitions
 from gatelag.workspace import materialize
 
 MAX_RANGES = 20_000
@@ -50,7 +51,7 @@ def running_totals(
 
 def _with_value_range(df: DataFrame, name: str) -> DataFrame:
     """Number ranges of a column, a few per shuffle partition. The cuts are fixed here, so reruns agree."""
-    n_ranges = min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    n_ranges = min(4 * shuffle_partitions(df.sparkSession), MAX_RANGES)
     cuts = df.approxQuantile(name, [k / n_ranges for k in range(1, n_ranges)], 0.25 / n_ranges)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     return Bucketizer(splits=splits, inputCol=name, outputCol="value_range").transform(df)

@@ -16,6 +16,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before finding out.
     Above the limit the join shuffles both sides, and adaptive execution splits the hot keys.
+
+    The mark passes on to tables derived from the result, so derive none that is larger.
     """
     lookup = materialize(lookup)
     row_bytes = F.lit(8 * (len(lookup.columns) + 1))
