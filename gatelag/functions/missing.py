@@ -1,6 +1,9 @@
-"""One meaning of "missing" for the whole library: null, or NaN in a floating-point column."""
+"""One meaning of "missing" for the whole library: null, or NaN in a floating-point column.
 
-from collections.abc import Iterable
+Helpers that are applied to dozens of columns build SQL text, since every ``Column`` call is a trip to the JVM.
+"""
+
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,14 +13,19 @@ from pyspark.sql import functions as F
 FLOATING_TYPES = ("float", "double")
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def number(name: str) -> Column:
     """The column as a double with NaN turned into null, so that aggregates and comparisons skip it."""
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
 
 
 def finite(value: Column) -> Column:
@@ -28,7 +36,7 @@ def finite(value: Column) -> Column:
 
 def is_missing(value: Column, data_type: str) -> Column:
     """Whether the value is null or, in a floating-point column, NaN. Empty text is not missing."""
-    return value.isNull() | F.isnan(value) if data_type in FLOATING_TYPES else value.isNull()
+    return F.isnull(value) | F.isnan(value) if data_type in FLOATING_TYPES else F.isnull(value)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -36,7 +44,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def is_complete(df: DataFrame, names: Iterable[str]) -> Column:
+def is_complete(df: DataFrame, names: Sequence[str]) -> Column:
     """Whether none of the named columns of ``df`` is missing."""
     types = dict(df.dtypes)
-    return all_of(~is_missing(column(name), types[name]) for name in names)
+    not_null = [f"{quoted(name)} IS NOT NULL" for name in names]
+    not_nan = [f"NOT isnan({quoted(name)})" for name in names if types[name] in FLOATING_TYPES]
+    return F.expr(" AND ".join(["true", *not_null, *not_nan]))

@@ -29,7 +29,7 @@ def require_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.where(all_of(column(name).isNotNull() for name in names))
 
 
-def complete_cases(df: DataFrame, names: Iterable[str]) -> DataFrame:
+def complete_cases(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep rows in which no named column is null or NaN."""
     return df.where(is_complete(df, names))
 

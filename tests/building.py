@@ -50,8 +50,10 @@ def deliver(feed_dir: Path, name: str, rows: pa.Table) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     position = len(list(folder.iterdir()))
     path = folder / f"part-{position:03d}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (path.stat().st_mtime + position,) * 2)
+    hidden = folder / ".arriving"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (hidden.stat().st_mtime + position,) * 2)
+    hidden.rename(path)
 
 
 @contextmanager

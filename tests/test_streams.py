@@ -2,6 +2,8 @@
 
 import math
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -96,6 +98,27 @@ def test_stale_messages_are_set_aside_once(spark, tmp_path, send, run):
     assert sorted(values(spark.read.parquet(str(tmp_path / "store" / "set_aside")), "leg_id")) == [3, 4]
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, send, run):
+    def wait_for_hours(n_hours: int) -> None:
+        deadline = time.monotonic() + 120
+        while departures.hourly_board(spark, str(tmp_path / "store")).count() < n_hours:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    send("departures", leg(1, NOON))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, departures.stream_hourly_departures, StreamOptions(every="1 second"))
+        try:
+            wait_for_hours(1)
+            send("departures", leg(2, at(1)))
+            wait_for_hours(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
+
+
 def test_a_replay_horizon_is_exact_for_a_feed_in_time_order(send, run):
     first, second, third = leg(1, NOON), leg(2, at(48)), leg(3, at(96))
     for batch in ([first, first], [second], [third, second], [first, third]):
