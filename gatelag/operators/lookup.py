@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a table of flat columns once, measure it, and mark it for broadcast only if it fits.
+    """Compute a table of plain values once, measure it, and mark it for broadcast only if it fits.
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before finding out.
     Above the limit the join shuffles both sides, and adaptive execution splits the hot keys.
@@ -24,6 +24,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     for name, data_type in lookup.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(column(name)), F.lit(0))
+        elif data_type in ("array<int>", "array<bigint>", "array<double>"):
+            row_bytes += 8 * (F.greatest(F.size(column(name)), F.lit(0)).cast("long") + 2)
         elif data_type.startswith(("array", "map", "struct")):
             raise TypeError(f"cannot measure the nested column {name}")
     n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0

@@ -37,21 +37,30 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Compute a large, wide ``df`` once, as Parquet, for a block whose steps each read a few of its columns.
-
-    The folder is made here under a new name, and removed when the block ends.
-    """
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder for the files of one block. It is made here under a new name, and removed when the block ends."""
     own_folder = new_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(own_folder)
+    file_system, location = files.locate(spark, own_folder)
+    file_system.mkdirs(location)
     try:
-        yield spark.read.schema(df.schema).parquet(own_folder)
+        yield own_folder
     finally:
-        file_system, location = files.locate(spark, own_folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute a large ``df`` once, as Parquet in a ``scratch_folder``, for a block whose steps each read it.
+
+    Nothing will read the shuffles behind ``df`` again, so Spark is told to release their files at once.
+    """
+    spark = df.sparkSession
+    with scratch_folder(spark, purpose) as own_folder:
+        with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            df.write.parquet(f"{own_folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{own_folder}/rows")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions of one block. Its lineage stays, so lost blocks are simply recomputed."""
@@ -60,3 +69,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
