@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.functions.missing import column
+from gatelag.functions.missing import all_of, column
 from gatelag.operators.lookup import broadcast_if_small, join_groups
 from gatelag.workspace import materialize
 
@@ -24,17 +24,19 @@ def keyed(documents: DataFrame, *others: str | Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text, *others)
 
 
-def attach(documents: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``facts`` to documents by ``KEY``. The texts stay in place if the facts measure small enough to broadcast.
+def attach(documents: DataFrame, facts: DataFrame, how: str = "inner", also_by: Sequence[str] = ()) -> DataFrame:
+    """Join ``facts`` to documents by ``KEY`` and the text columns ``also_by``; null matches null.
 
-    A fact replaces a document column of the same name.
+    The texts stay in place if the facts measure small enough to broadcast. A fact replaces a column of its name.
     """
-    names = [name for name in facts.columns if name not in KEY]
+    keys = [*KEY, *also_by]
+    # Renaming gives the facts columns of their own, even if they were derived from these very documents.
     facts = broadcast_if_small(facts, MAX_BROADCAST_BYTES).toDF(*facts.columns)
-    same_id = documents["doc_id"].cast("long").eqNullSafe(facts["doc_id"])
-    same_text = F.xxhash64(documents["text"].cast("string")) == facts["text_hash"]
-    joined = documents.drop(*names).join(facts, same_id & same_text, how)
-    return joined.drop(*[facts[name] for name in KEY]) if how in ("inner", "left") else joined
+    text, *others = (documents[name].cast("string") for name in ("text", *also_by))
+    own_keys = [documents["doc_id"].cast("long"), F.xxhash64(text), *others]
+    matches = all_of(own.eqNullSafe(facts[name]) for own, name in zip(own_keys, keys))
+    joined = documents.drop(*facts.drop(*keys).columns).join(facts, matches, how)
+    return joined.drop(*[facts[name] for name in keys]) if how in ("inner", "left") else joined
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -112,13 +112,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     Adds or replaces ``mix_epoch`` and the word offset ``mix_position``; sort by the latter for the training order.
     Rows with the same id, text and source are interchangeable, and one of them stands for all.
     """
-    appearances = mix.stream.select(
-        *KEY,
-        F.col("source").alias("mix_source"),
-        F.col("epoch").alias("mix_epoch"),
-        F.col("position").alias("mix_position"),
-    )
+    appearances = mix.stream.selectExpr(*KEY, "source", "epoch AS mix_epoch", "position AS mix_position")
     repeats = materialize(mix.rows.groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY))
     stand_ins = one_row_per(attach(documents, repeats, "left_semi"), "doc_id", "text", "source")
-    placed = attach(attach(documents, repeats, "left_anti").union(stand_ins), appearances)
-    return placed.where(F.col("source").cast("string").eqNullSafe(F.col("mix_source"))).drop("mix_source")
+    return attach(attach(documents, repeats, "left_anti").union(stand_ins), appearances, also_by=["source"])
