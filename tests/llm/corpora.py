@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests import building
+
 DOCUMENT_FIELDS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("text_hash", "score", "kept", "digest", "size", "row", "row_no", "node", "start", "spans", "a.b")
@@ -28,7 +30,7 @@ def documents(spark: SparkSession, texts: dict | list[tuple], source=lambda doc_
 
 
 def table(spark: SparkSession, rows: list[tuple], fields: str) -> DataFrame:
-    return spark.createDataFrame(rows, fields).coalesce(2)
+    return building.table(spark, fields, rows).coalesce(2)
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
