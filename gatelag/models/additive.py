@@ -2,15 +2,14 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.functions.missing import number
+from gatelag.functions.missing import number, quoted
 from gatelag.models.encoding import FeatureSet
-from gatelag.models.fitting import require_rows
-
-N_HASHED_SLOTS = 2**14
+from gatelag.models.fitting import count_training_rows
+from gatelag.workspace import cached
 
 
 def fit_additive_classifier(
@@ -18,22 +17,33 @@ def fit_additive_classifier(
 ) -> PipelineModel:
     """Fit logistic regression for ``label`` on the numbers and on one indicator per category.
 
-    Indicators are hashed into a fixed number of slots, so no vocabulary is collected and the model's size is
-    known beforehand. The L1 penalty falls with the root of the row count, as sampling noise does: a rare
-    airport gets a weight only once there is evidence for it, at any size of table.
+    The L1 penalty falls with the root of the row count, as sampling noise does: a rare airport gets a weight
+    only once there is evidence for it, at any size of table.
     """
-    require_rows(train)
-    hasher = FeatureHasher(inputCols=features.columns, outputCol="features", numFeatures=N_HASHED_SLOTS)
-    penalty = shrinkage / train.count() ** 0.5
-    logistic = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=max_iterations)
-    return Pipeline(stages=[hasher, logistic]).fit(train)
+    with cached(train.select(*features.columns, "label")) as rows:
+        penalty = shrinkage / count_training_rows(rows) ** 0.5
+        logistic = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=max_iterations)
+        return Pipeline(stages=[*_indicator_stages(features), logistic]).fit(rows)
 
 
 def mark_gaps(rows: DataFrame, features: FeatureSet) -> tuple[DataFrame, FeatureSet]:
     """Set missing numbers to 0 and give each number a ``_gap`` flag, whose weight stands in for the value.
 
-    Missing categories need nothing: they set no indicator.
+    Missing categories need nothing: they have an indicator of their own.
     """
     flags = {f"{name}_gap": number(name).isNull().cast("double") for name in features.numeric}
     filled = {name: F.zeroifnull(number(name)) for name in features.numeric}
     return rows.withColumns(flags | filled), FeatureSet((*features.numeric, *flags), features.categorical)
+
+
+def _indicator_stages(features: FeatureSet) -> list:
+    """Give every category of the training rows its own slot, and each column one more for missing and unseen ones."""
+    levels, indexes, flags = ([f"{name}_{step}" for name in features.categorical] for step in ("level", "idx", "is"))
+    # Slots are named after their categories, and Spark refuses an empty name.
+    named = [f"'=' || {quoted(name)} AS {quoted(level)}" for name, level in zip(features.categorical, levels)]
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(named)} FROM __THIS__"),
+        StringIndexer(inputCols=levels, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
+        VectorAssembler(inputCols=[*features.numeric, *flags], outputCol="features"),
+    ]

@@ -12,14 +12,6 @@ from gatelag.columns import CATEGORIES, NUMERIC_FEATURES
 from gatelag.operators.categories import number_categories
 from gatelag.operators.lookup import broadcast_if_small
 from gatelag.operators.profile import describe_columns
-from gatelag.operators.reshape import stack
-
-# A model carries its numbering into every task, and a forest needs a bin for each category.
-MAX_CATEGORIES = 20_000
-
-
-class TooManyCategoriesError(ValueError):
-    """The category columns have more values than a model can carry."""
 
 
 def index_name(category: str) -> str:
@@ -48,14 +40,8 @@ class FeatureSet:
 FLIGHT_FEATURES = FeatureSet(NUMERIC_FEATURES, CATEGORIES)
 
 
-def fit_indexer(train: DataFrame, names: Sequence[str], max_categories: int = MAX_CATEGORIES) -> StringIndexerModel:
-    """Number all category columns at once by falling frequency; unseen and null values share the last index.
-
-    Values are counted first, so that a column of free text is refused before Spark collects all of it.
-    """
-    n_categories = stack(train, map(F.col, names)).dropna().distinct().count()
-    if n_categories > max_categories:
-        raise TooManyCategoriesError(f"{', '.join(names)} hold {n_categories} values; the limit is {max_categories}")
+def fit_indexer(train: DataFrame, names: Sequence[str]) -> StringIndexerModel:
+    """Number all category columns at once by falling frequency; unseen and null values share the last index."""
     indexer = StringIndexer(inputCols=list(names), outputCols=list(map(index_name, names)), handleInvalid="keep")
     return indexer.fit(train)
 

@@ -16,10 +16,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gatelag.columns import FLIGHT_ID
 from gatelag.models.encoding import FLIGHT_FEATURES, FeatureSet
-from gatelag.workspace import new_folder
-
-# About 200 MB of broadcast arrays. A forest of 100 trees and depth 8 has at most 51,100 nodes.
-MAX_NODES = 1_000_000
+from gatelag.workspace import scratch_folder
 
 
 def explain_predictions(
@@ -78,12 +75,10 @@ def _category_code(node, category):
 def _read_paths(spark: SparkSession, model: PipelineModel) -> dict:
     """The fields of ``_ForestPaths``. PySpark shows a forest's nodes only in its saved form, a Parquet table."""
     forest = model.stages[-1]
-    if forest.totalNumNodes > MAX_NODES:
-        raise ValueError(f"a forest of {forest.totalNumNodes} nodes is too large to send to every task")
-    folder = new_folder(spark, "forest")
-    forest.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("nodeData.*", "treeID").orderBy("treeID", "id")
-    nodes = nodes.select("id", "prediction", "leftChild", "rightChild", "split.*").toArrow().to_pylist()
+    with scratch_folder(spark, "forest") as folder:
+        forest.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").select("nodeData.*", "treeID").orderBy("treeID", "id")
+        nodes = nodes.select("id", "prediction", "leftChild", "rightChild", "split.*").toArrow().to_pylist()
 
     children = np.repeat(np.arange(len(nodes))[:, None], 2, axis=1)
     slot, threshold = np.zeros(len(nodes), int), np.zeros(len(nodes))

@@ -23,24 +23,30 @@ def fit_pipelines(
     train: DataFrame, estimators: Sequence[Estimator], features: FeatureSet = FLIGHT_FEATURES, key: str = FLIGHT_ID
 ) -> list[PipelineModel]:
     """Fit several estimators side by side on one encoding. Those that read ``scaled_features`` get a scaler."""
-    require_rows(train)
-    encoder = fit_encoder(train, features)
-    forest_targets = sorted({each.getLabelCol() for each in estimators if isinstance(each, Forest)})
-    forests = ForestTrainer(train, encoder, key, forest_targets) if forest_targets else None
-
-    def fit(estimator: Estimator) -> list[Model]:
-        if isinstance(estimator, Forest):
-            return [forests.fit(estimator)]
-        with cached(encoder.transform(train).select("features", estimator.getLabelCol())) as encoded:
-            if estimator.getFeaturesCol() != "scaled_features":
-                return [estimator.fit(encoded)]
-            scaler = fit_scaler(encoded)
-            return [scaler, estimator.fit(scaler.transform(encoded))]
-
-    return [PipelineModel([*encoder.stages, *rest]) for rest in map_concurrently(train.sparkSession, fit, estimators)]
-
-
-def require_rows(train: DataFrame) -> None:
-    """Refuse an empty table, as Spark's own error would not say what is wrong."""
-    if train.isEmpty():
+    targets = sorted({each.getLabelCol() for each in estimators})
+    with cached(train.select(key, *features.columns, *targets)) as rows:
+        n_rows = count_training_rows(rows)
+        encoder = fit_encoder(rows, features)
+        has_forest = any(isinstance(each, Forest) for each in estimators)
+        forests = ForestTrainer(rows, n_rows, encoder, key, targets) if has_forest else None
+
+        def fit(estimator: Estimator) -> PipelineModel:
+            stages = [forests.fit(estimator)] if isinstance(estimator, Forest) else _fit_plain(rows, encoder, estimator)
+            return PipelineModel([*encoder.stages, *stages])
+
+        return map_concurrently(train.sparkSession, fit, estimators)
+
+
+def count_training_rows(train: DataFrame) -> int:
+    """The number of rows. An empty table is refused here, as Spark's own error would not say what is wrong."""
+    if not (n_rows := train.count()):
         raise ValueError("there are no rows to train on")
+    return n_rows
+
+
+def _fit_plain(train: DataFrame, encoder: PipelineModel, estimator: Estimator) -> list[Model]:
+    with cached(encoder.transform(train).select("features", estimator.getLabelCol())) as encoded:
+        if estimator.getFeaturesCol() != "scaled_features":
+            return [estimator.fit(encoded)]
+        scaler = fit_scaler(encoded)
+        return [scaler, estimator.fit(scaler.transform(encoded))]

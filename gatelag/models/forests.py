@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatelag.workspace import materialize
 
@@ -14,8 +15,10 @@ Forest = RandomForestClassifier | RandomForestRegressor
 ForestModel = RandomForestClassificationModel | RandomForestRegressionModel
 
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 1_000, 500_000
+TASKS_PER_WAVE = 8
 MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB = 24, 256
 
+_WEIGHT = "row_weight"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -33,22 +36,21 @@ def in_tree_order(rows: DataFrame, encoder: PipelineModel, *then_by: str) -> Dat
 class ForestTrainer:
     """Training vectors, spread evenly by key, sorted and checkpointed once for any number of forests.
 
-    Spark draws a tree's sample by position in the partition, so a fixed order makes a forest repeatable on a
-    cluster of one size, also when a lost task is rerun.
+    Spark draws a tree's sample by position in the partition. The layout depends on the rows alone, so a seed gives
+    the same forest on any cluster, also when a lost task is rerun.
     """
 
-    def __init__(self, train: DataFrame, encoder: PipelineModel, key: str, targets: Sequence[str]):
-        n_rows, n_cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-        n_waves = math.ceil(n_rows / (n_cores * MAX_ROWS_PER_TASK))
-        n_tasks = min(n_waves * n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        ordered = in_tree_order(train.repartition(n_tasks, key), encoder, key)
+    def __init__(self, train: DataFrame, n_rows: int, encoder: PipelineModel, key: str, targets: Sequence[str]):
+        n_waves = math.ceil(n_rows / (TASKS_PER_WAVE * MAX_ROWS_PER_TASK))
+        n_tasks = min(n_waves * TASKS_PER_WAVE, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        # Spark wants a row for every bin, even that of unseen categories. One without weight changes no statistic.
+        weightless = train.orderBy(key).limit(1).withColumn(_WEIGHT, F.lit(0.0))
+        rows = train.withColumn(_WEIGHT, F.lit(1.0)).unionByName(weightless)
+        ordered = in_tree_order(rows.repartition(n_tasks, key), encoder, key, _WEIGHT)
 
-        self._vectors = materialize(encoder.transform(ordered).select("features", *targets))
+        self._vectors = materialize(encoder.transform(ordered).select("features", _WEIGHT, *targets))
         self._rows_per_task = math.ceil(n_rows / n_tasks)
         self._most_categories = max(map(len, encoder.stages[0].labelsArray)) + 1
-        if n_rows < self._most_categories:
-            # Spark allows no more bins than rows. Doubling every row changes no share or mean.
-            self._vectors = self._vectors.unionByName(self._vectors)
 
     def fit(self, forest: Forest) -> ForestModel:
         """Grow a forest, with enough bins for every category.
@@ -62,4 +64,4 @@ class ForestTrainer:
             vectors = vectors.withMetadata(forest.getLabelCol(), _TWO_CLASSES)
         n_bins = max(forest.getMaxBins(), self._most_categories)
         memory = max(MIN_HISTOGRAM_MB, MAX_HISTOGRAM_MB * self._rows_per_task // MAX_ROWS_PER_TASK)
-        return forest.fit(vectors, {forest.maxBins: n_bins, forest.maxMemoryInMB: memory})
+        return forest.fit(vectors, {forest.maxBins: n_bins, forest.maxMemoryInMB: memory, forest.weightCol: _WEIGHT})

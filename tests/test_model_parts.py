@@ -4,16 +4,17 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from gatelag.functions.draws import random_below
+from gatelag.models.additive import fit_additive_classifier
 from gatelag.models.clustering import cluster_rows
 from gatelag.models.encoding import (
     FLIGHT_FEATURES,
     FeatureSet,
-    TooManyCategoriesError,
     fit_encoder,
     fit_indexer,
     fit_scaler,
@@ -28,7 +29,7 @@ from gatelag.models.rows import train_and_test
 from gatelag.models.scoring import score
 from gatelag.plans.features import scaled_feature_vectors
 from gatelag.sources.tables import read_flights
-from tests.building import table
+from tests.building import session_settings, table
 from tests.comparing import assert_same_rows, values
 
 TOY = FeatureSet(("x", "noise"), ("code",))
@@ -55,9 +56,18 @@ def test_unseen_and_null_categories_share_the_last_index(spark):
         assert_same_rows(indexed.select("a", "a_idx", "b_idx"), expected)
 
 
-def test_free_text_is_refused_as_a_model_category(toy):
-    with pytest.raises(TooManyCategoriesError):
-        fit_indexer(toy, ["code"], max_categories=3)
+def test_a_model_takes_any_number_of_categories(spark):
+    rows = spark.range(25_000).selectExpr("id AS flight_id", "id % 2 AS x", "0 AS noise", "string(id) AS code")
+    model = fit_pipeline(rows.withColumn("label", F.col("x").cast("double")), logistic_classifier(), TOY)
+    assert len(model.stages[0].labelsArray[0]) == 25_000
+    assert score(model, rows).where(F.col("prediction") != F.col("x")).isEmpty()
+
+
+def test_each_category_of_the_additive_model_has_its_own_slot(toy):
+    model = fit_additive_classifier(toy, TOY)
+    rows = toy.withColumns({"x": F.lit(0), "noise": F.lit(0), "code": F.when(F.col("flight_id") > 0, F.col("code"))})
+    vectors = values(model.transform(rows).dropDuplicates(["code"]), vector_to_array(F.col("features")))
+    assert sorted(np.flatnonzero(vector).tolist() for vector in vectors) == [[2], [3], [4], [5], [6]]
 
 
 def test_scaling_does_not_centre_and_zeroes_constants(spark):
@@ -84,6 +94,15 @@ def test_a_forest_is_the_same_under_any_partitioning_and_after_saving(toy, tmp_p
     assert_same_rows(score(PipelineModel.load(str(tmp_path / "model")), toy), score(model, toy))
 
 
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, toy, monkeypatch):
+    predictions = []
+    for n_cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            predictions.append(score(fit_pipeline(toy, forest_regressor(trees=5), TOY), toy))
+    assert_same_rows(*predictions)
+
+
 def test_a_forest_gets_a_bin_for_every_category(toy):
     many = toy.withColumn("code", random_below(600, "flight_id", purpose="many").cast("string"))
     assert fit_pipeline(many, forest_classifier(trees=2, depth=2), TOY).stages[-1].getMaxBins() > 500

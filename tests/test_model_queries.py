@@ -3,10 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gatelag.columns import CATEGORIES, DEPARTURE_DELAYS, FEATURES, NUMERIC_FEATURES
+from gatelag.functions.draws import is_training
+from gatelag.models.rows import MODEL_SOURCES
 from gatelag.plans import model_studies, predictions
 from gatelag.plans.shared_sql import MODEL_ROWS
+from gatelag.sources.tables import read_flights
 from tests.comparing import assert_same_rows, pairwise_auc, run_sql
 
 
@@ -174,3 +178,21 @@ def test_each_month_is_scored_by_a_model_of_the_earlier_ones(spark, small_dir, e
 def test_hostile_rows_get_proper_probabilities(spark, awkward_dir, query):
     found = query(spark, awkward_dir).toPandas()
     assert len(found) > 300 and found["flight_id"].is_unique and found["probability"].between(0, 1).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        predictions.forest_classifier_export,
+        predictions.forest_regressor_export,
+        predictions.logistic_classifier_scores,
+        predictions.pre_departure_classifier,
+    ],
+)
+def test_predictions_ignore_test_outcomes_and_other_columns(spark, tiny_dir, tmp_path, query):
+    flights, is_test = read_flights(spark, tiny_dir), ~is_training(F.col("flight_id"))
+    blanked = {name: F.lit(None).cast(kind) for name, kind in flights.drop("flight_id", *MODEL_SOURCES).dtypes}
+    outcomes = {name: F.when(is_test, 1 - F.col(name)).otherwise(F.col(name)) for name in ("arr_delay", "arr_del15")}
+    flights.withColumns(blanked | outcomes).write.parquet(str(tmp_path / "flights.parquet"))
+    before, after = (query(spark, data_dir).drop("label", "arr_delay") for data_dir in (tiny_dir, str(tmp_path)))
+    assert_same_rows(after, before)
