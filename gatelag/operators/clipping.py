@@ -1,30 +1,20 @@
 """Sigma clipping: removing a group's outliers again and again until none is left.
 
-The table is read once and reduced to counts per distinct value. While any group has too many distinct values
-for one task, the passes are distributed. From then on, which for whole minutes is from the start, each group
-is clipped to the end inside one task, saving a Spark job per pass.
+The table is read once and reduced to counts per distinct value. What remains of a group is always a range of
+values, so a pass is one aggregation over the counts of the groups that still have outliers.
 """
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatelag.operators.lookup import broadcast_if_small, join_groups
 from gatelag.operators.quantiles import value_counts
 from gatelag.workspace import materialize
 
-MAX_VALUES_PER_TASK = 1_000_000
 
-_KEPT = "n_kept bigint, n_passes int, kept_mean double, kept_min double, kept_max double"
-
-
-def sigma_clip(
-    df: DataFrame, key: str, name: str, n_sigmas: float = 3, max_values_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def sigma_clip(df: DataFrame, key: str, name: str, n_sigmas: float = 3) -> DataFrame:
     """Per group: ``n_rows``, ``n_kept``, the ``n_passes`` that removed something, and the kept values' spread.
 
     A pass removes the values strictly more than ``n_sigmas`` sample standard deviations from the mean.
@@ -33,61 +23,36 @@ def sigma_clip(
         raise ValueError("clipping below one standard deviation can remove every value")
     counts = materialize(value_counts(df.select(key, F.col(name).cast("double").alias("value")), [key], "value"))
 
-    remaining, settled = counts, []
-    while not remaining.groupBy(key).count().where(F.col("count") > max_values_per_task).isEmpty():
-        marked = materialize(_mark_outliers(remaining, key, n_sigmas))
-        settled.append(_summarize(marked.where(~F.col("has_outliers")), key, n_passes=len(settled)))
-        remaining = marked.where(F.col("has_outliers") & ~F.col("is_outlier")).select(*counts.columns)
-    settled.append(_clip_in_tasks(remaining, key, n_sigmas, passes_before=len(settled)))
-
-    sizes = counts.groupBy(key).agg(F.sum("n").alias("n_rows"))
-    return join_groups(sizes, reduce(DataFrame.unionByName, settled), [key])
-
-
-def _is_far(deviation, size, squares, n_sigmas: float):
-    """The outlier test for columns and arrays alike.
-
-    Deviations are ``size * value - total``. Without a division or a root, whole numbers that lie exactly
-    on the limit are judged exactly.
-    """
-    return deviation * deviation * (size - 1) > n_sigmas**2 * squares
-
-
-def _mark_outliers(counts: DataFrame, key: str, n_sigmas: float) -> DataFrame:
-    """One distributed pass: whether each value ``is_outlier``, and whether its group ``has_outliers``."""
-    n, size, deviation = F.col("n"), F.col("size"), F.col("deviation")
-    sums = counts.groupBy(key).agg(F.sum(n).alias("size"), F.sum(n * F.col("value")).alias("total"))
-    centred = join_groups(counts, broadcast_if_small(sums), [key])
-    centred = centred.withColumn("deviation", size * F.col("value") - F.col("total"))
-    spreads = centred.groupBy(key).agg(
-        F.sum(n * deviation * deviation).alias("squares"), F.max(F.abs(deviation)).alias("farthest")
-    )
-    return join_groups(centred, broadcast_if_small(spreads), [key]).select(
-        *counts.columns,
-        _is_far(deviation, size, F.col("squares"), n_sigmas).alias("is_outlier"),
-        _is_far(F.col("farthest"), size, F.col("squares"), n_sigmas).alias("has_outliers"),
-    )
-
-
-def _summarize(counts: DataFrame, key: str, n_passes: int) -> DataFrame:
-    return counts.groupBy(key).agg(
-        F.sum("n").alias("n_kept"),
-        F.lit(n_passes).alias("n_passes"),
-        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("kept_mean"),
+    # Moments are taken about a central value of the group, which keeps them precise and whole numbers whole.
+    starts = counts.groupBy(key).agg(F.sum("n").alias("n_rows"), F.percentile_approx("value", 0.5).alias("centre"))
+    remaining, settled = join_groups(counts, broadcast_if_small(starts), [key]), []
+    value, low, high = F.col("value"), F.col("kept_min"), F.col("kept_max")
+    has_outliers = (low < high) & (_is_far(low, n_sigmas) | _is_far(high, n_sigmas))
+    while True:
+        groups = broadcast_if_small(_moments(remaining, key))
+        settled.append(groups.where(~has_outliers).withColumn("n_passes", F.lit(len(settled))))
+        unsettled = groups.where(has_outliers)
+        if unsettled.isEmpty():
+            break
+        remaining = join_groups(counts, unsettled, [key]).where(value.between(low, high) & ~_is_far(value, n_sigmas))
+
+    mean = (F.col("centre") + F.col("total") / F.col("n_kept")).alias("kept_mean")
+    return reduce(DataFrame.unionByName, settled).select(key, "n_rows", "n_kept", "n_passes", mean, low, high)
+
+
+def _moments(counts: DataFrame, key: str) -> DataFrame:
+    n, offset = F.col("n"), F.col("value") - F.col("centre")
+    return counts.groupBy(key, "n_rows", "centre").agg(
+        F.sum(n).alias("n_kept"),
+        F.sum(n * offset).alias("total"),
+        F.sum(n * offset * offset).alias("squares"),
         F.min("value").alias("kept_min"),
         F.max("value").alias("kept_max"),
     )
 
 
-def _clip_in_tasks(counts: DataFrame, key: str, n_sigmas: float, passes_before: int) -> DataFrame:
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        values, n, n_passes = group["value"].to_numpy(), group["n"].to_numpy(), passes_before
-        while True:
-            size, total = n.sum(), n @ values
-            deviations = size * values - total
-            kept = ~_is_far(deviations, size, n @ np.square(deviations), n_sigmas)
-            if kept.all():
-                return pd.DataFrame([(group[key].iloc[0], size, n_passes, total / size, values.min(), values.max())])
-            values, n, n_passes = values[kept], n[kept], n_passes + 1
-
-    return counts.groupBy(key).applyInPandas(clip, StructType([counts.schema[key], *StructType.fromDDL(_KEPT)]))
+def _is_far(value: Column, n_sigmas: float) -> Column:
+    """The outlier test. Without a division or a root, whole numbers exactly on the limit are judged exactly."""
+    size, total = F.col("n_kept").cast("double"), F.col("total")
+    deviation = size * (value - F.col("centre")) - total
+    return deviation * deviation * (size - 1) > n_sigmas**2 * size * (size * F.col("squares") - total * total)

@@ -1,31 +1,26 @@
 """Additive effects of several factors on one measure, by backfitting.
 
 Backfitting needs only each level's total and how often two levels meet. One scan reduces the table to these,
-and no sweep reads a row again. If they are few, as for airports and carriers, the sweeps run in one task;
-otherwise each is a series of joins.
+and no sweep reads a row again. Each meeting carries the current effects of its two levels, so a step is one sum
+over each level's meetings, of which there are at most as many as other levels.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelag.operators.reshape import slot_name
 from gatelag.operators.selection import complete_cases
 from gatelag.workspace import materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
+SWEEPS_PER_CHECKPOINT = 2
 
 _LEVEL = ["slot", "level"]
 _OTHER = ["other_slot", "other_level"]
 
 
-def additive_effects(
-    df: DataFrame, factors: Sequence[str], name: str, n_sweeps: int = 10, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def additive_effects(df: DataFrame, factors: Sequence[str], name: str, n_sweeps: int = 10) -> DataFrame:
     """Per ``factor`` and ``factor_level``: ``n_rows``, ``raw_effect`` and ``adjusted_effect``.
 
     The raw effect is the level's mean less the overall mean. Adjusted effects start at 0; a sweep takes the
@@ -40,42 +35,34 @@ def additive_effects(
 
     mean = F.sum("total") / F.sum("n")
     levels = members.groupBy(*_LEVEL).agg(F.sum("n").alias("n_rows"), mean.alias("mean"))
-    levels = levels.select(*_LEVEL, "n_rows", (F.col("mean") - cells.agg(mean).scalar()).alias("raw_effect"))
-    meetings = members.select("*", F.posexplode("levels").alias(*_OTHER)).where(F.col("slot") != F.col("other_slot"))
-    links = materialize(meetings.groupBy(*_LEVEL, *_OTHER).agg(F.sum("n").alias("n")).join(levels, _LEVEL))
-
-    backfit = _backfit_in_task if links.count() <= max_links_per_task else _backfit_by_joins
-    return backfit(links, len(factors), n_sweeps).select(
+    raw_effect = (F.col("mean") - cells.agg(mean).scalar()).alias("raw_effect")
+    levels = levels.select(*_LEVEL, F.struct(*_LEVEL, "n_rows", raw_effect, F.lit(0.0).alias("effect")).alias("own"))
+    meetings = members.select("*", F.posexplode("levels").alias(*_OTHER)).where(F.col("slot") < F.col("other_slot"))
+    meetings = meetings.groupBy(*_LEVEL, *_OTHER).agg(F.sum("n").alias("n"))
+    meetings = meetings.join(levels, _LEVEL).join(levels.toDF(*_OTHER, "other"), _OTHER).select("n", "own", "other")
+
+    for sweep in range(n_sweeps):
+        if sweep % SWEEPS_PER_CHECKPOINT == 0:
+            meetings = materialize(meetings)
+        for slot in range(len(factors)):
+            meetings = _refit_factor(meetings, slot)
+    ends = meetings.select(F.inline(F.array("own", "other"))).distinct()
+    return ends.select(
         slot_name(factors).alias("factor"),
         F.col("level").alias("factor_level"),
         "n_rows",
         "raw_effect",
-        "adjusted_effect",
+        F.col("effect").alias("adjusted_effect"),
     )
 
 
-def _backfit_by_joins(links: DataFrame, n_factors: int, n_sweeps: int) -> DataFrame:
-    none_yet = links.select(*_LEVEL, "n_rows", "raw_effect", F.lit(0.0).alias("adjusted_effect")).limit(0)
-    effects = [none_yet] * n_factors
-    for slot in list(range(n_factors)) * n_sweeps:
-        others = reduce(DataFrame.unionByName, effects).select(*_LEVEL, "adjusted_effect").toDF(*_OTHER, "other_effect")
-        explained = F.zeroifnull(F.sum(F.col("n") * F.col("other_effect"))) / F.col("n_rows")
-        partners = links.where(F.col("slot") == slot).join(others, _OTHER, "left")
-        levels = partners.groupBy(*_LEVEL, "n_rows", "raw_effect")
-        effects[slot] = materialize(levels.agg((F.col("raw_effect") - explained).alias("adjusted_effect")))
-    return reduce(DataFrame.unionByName, effects)
-
-
-def _backfit_in_task(links: DataFrame, n_factors: int, n_sweeps: int) -> DataFrame:
-    def backfit(table: pd.DataFrame) -> pd.DataFrame:
-        levels = table.drop_duplicates(_LEVEL)[[*_LEVEL, "n_rows", "raw_effect"]]
-        position = pd.MultiIndex.from_frame(levels[_LEVEL])
-        own, other = (position.get_indexer(pd.MultiIndex.from_frame(table[side])) for side in (_LEVEL, _OTHER))
-        effects = np.zeros(len(levels))
-        for slot in list(range(n_factors)) * n_sweeps:
-            explained = np.bincount(own, table["n"] * effects[other]) / levels["n_rows"]
-            effects = np.where(levels["slot"] == slot, levels["raw_effect"] - explained, effects)
-        return levels.assign(adjusted_effect=effects)
-
-    schema = "slot int, level string, n_rows bigint, raw_effect double, adjusted_effect double"
-    return links.groupBy().applyInPandas(backfit, schema)
+def _refit_factor(meetings: DataFrame, slot: int) -> DataFrame:
+    """Turn each meeting so that this factor's level, if it has one, is its ``own`` end, and update that end."""
+    own, other = F.col("own"), F.col("other")
+    is_reversed = other["slot"] == slot
+    turned = meetings.withColumns(
+        {"own": F.when(is_reversed, other).otherwise(own), "other": F.when(is_reversed, own).otherwise(other)}
+    )
+    explained = F.sum(F.col("n") * other["effect"]).over(Window.partitionBy("own.slot", "own.level")) / own["n_rows"]
+    effect = F.when(own["slot"] == slot, own["raw_effect"] - explained).otherwise(own["effect"])
+    return turned.withColumn("own", own.withField("effect", effect))

@@ -115,26 +115,25 @@ def clip_by_hand(numbers):
     return len(numbers), len(kept), n_passes, float(sum(kept) / len(kept)), float(min(kept)), float(max(kept))
 
 
-@pytest.mark.parametrize("max_values_per_task", [1000, 61, 0], ids=["in tasks", "both ways", "distributed"])
-def test_sigma_clipping(spark, chance, max_values_per_task):
+def test_sigma_clipping(spark, chance):
     groups = {
         "tailed": [*chance.normal(size=60).tolist(), 30.0, 900.0, -20000.0],
         "on the limit": [-1.0, 1.0, *[0.0] * 17],
         "constant": [0.1] * 7,
+        "far from zero": [1e12 + x for x in [*range(30), 500]],
         None: [5.0],
     }
     df = table(spark, "k string, x double", [(key, x) for key, group in groups.items() for x in [*group, math.nan]])
     expected = [(key, *clip_by_hand(group)) for key, group in groups.items()]
-    assert_same_rows(sigma_clip(df, "k", "x", max_values_per_task=max_values_per_task), expected)
+    assert_same_rows(sigma_clip(df, "k", "x"), expected)
 
 
-@pytest.mark.parametrize("max_links_per_task", [1000, 0], ids=["in a task", "by joins"])
-def test_backfitting_equals_sweeps_over_the_rows(spark, chance, max_links_per_task):
+def test_backfitting_equals_sweeps_over_the_rows(spark, chance):
     frame = pd.DataFrame({"a": chance.integers(0, 4, 400), "c": chance.integers(0, 2, 400)})
     frame["b"] = frame["a"] + chance.integers(0, 3, 400)
     frame["y"] = 5.0 * frame["b"] - frame["c"] + chance.normal(size=400)
     centred, effects = frame["y"] - frame["y"].mean(), pd.DataFrame(0.0, frame.index, list("abc"))
-    for factor in "abc" * 2:
+    for factor in "abc" * 3:
         effects[factor] = (centred - effects.drop(columns=factor).sum(axis=1)).groupby(frame[factor]).transform("mean")
     expected = [
         (factor, str(level), len(rows), float(centred[rows].mean()), float(effects[factor][rows[0]]))
@@ -143,7 +142,7 @@ def test_backfitting_equals_sweeps_over_the_rows(spark, chance, max_links_per_ta
     ]
     rows = [*frame.itertuples(index=False), (None, 0, 0, 1e6), (0, 0, 0, math.nan)]
     df = table(spark, "a bigint, c bigint, b bigint, y double", rows)
-    assert_same_rows(additive_effects(df, list("abc"), "y", 2, max_links_per_task), expected)
+    assert_same_rows(additive_effects(df, list("abc"), "y", 3), expected)
 
 
 def test_merged_moments_keep_their_precision(spark):
