@@ -98,3 +98,6 @@ MEASURED_FEATURES = (*DEPARTURE_DELAYS, "crs_elapsed_time", "distance", "schedul
 NUMERIC_FEATURES = (*MEASURED_FEATURES, "is_weekend", "month", "day_of_month")
 CATEGORIES = ("mkt_carrier", "op_carrier", "origin", "dest", "faa_class")
 FEATURES = (*NUMERIC_FEATURES, *CATEGORIES)
+
+# Outcomes in the arrival reports and the fleet log.
+LANDED, WITHDRAWN, CANCELLED = "landed", "withdrawn", "cancelled"

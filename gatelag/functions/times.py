@@ -34,6 +34,14 @@ def clock_hour(text: Column) -> Column:
     return F.when(text.rlike(_DATE_AND_CLOCK), F.substring(text, 12, 2).try_cast("int") % 24)
 
 
+def clock_minute(text: Column) -> Column:
+    """The minutes since 1970 of a real day and clock up to 23:59, written as ``MM/dd/yyyy HH:mm``; else null."""
+    month, day, year, hour, minute = (F.substring(text, *place) for place in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2)))
+    days = F.unix_date(F.concat_ws("-", year, month, day).try_cast("date")).cast("bigint")
+    is_usable = text.rlike(_DATE_AND_CLOCK) & (hour != "24") & (year != "0000")
+    return F.when(is_usable, (days * 24 + hour.try_cast("int")) * 60 + minute.try_cast("int"))
+
+
 def micros(span: timedelta) -> int:
     """The span in whole microseconds, the unit of Spark's timestamps."""
     return span // timedelta(microseconds=1)
@@ -50,6 +58,11 @@ def period_no(moment: Column, length: timedelta) -> Column:
     return F.round(F.unix_micros(period_start(moment, length)) / micros(length)).cast("bigint")
 
 
+def utc_date(moment: Column) -> Column:
+    """The day of a moment on the UTC clock."""
+    return F.date_from_unix_date(period_no(moment, timedelta(days=1)).cast("int"))
+
+
 def at_most_after(later: Column, earlier: Column, span: timedelta) -> Column:
     """Whether ``later`` is no more than ``span`` after ``earlier``; null if either is null."""
     return F.unix_micros(later) - F.unix_micros(earlier) <= micros(span)

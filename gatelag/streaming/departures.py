@@ -13,23 +13,16 @@ from pyspark.sql import functions as F
 from gatelag.functions.delays import LATE_MINUTES
 from gatelag.functions.times import at_most_after, micros, period_no, period_start
 from gatelag.operators.intervals import group_into_runs
+from gatelag.sources.tables import write_table
 from gatelag.sources.versioned import VersionedTable
-from gatelag.streaming.running import (
-    CATCH_UP,
-    StreamOptions,
-    append_to,
-    read_feed,
-    run_batches,
-    run_writers,
-    without_replays,
-)
+from gatelag.streaming.replays import run_without_replays
+from gatelag.streaming.running import CATCH_UP, StreamOptions, read_feed
 from gatelag.workspace import materialize, new_folder
 
 STALE_AFTER = timedelta(hours=2)
 BURST_GAP = timedelta(minutes=60)
 
 _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
-_LEG_COLUMNS = ("leg_id", "received_at", "origin", "departed_at", "dep_delay")
 _HOUR_TOTALS = ("n_legs", "n_delayed", "n_delays", "delay_sum")
 _BURST_SCHEMA = (
     "origin string, first_departed_at timestamp, last_departed_at timestamp, n_legs bigint, "
@@ -63,7 +56,9 @@ def count_hours(departures: DataFrame, store: str, options: StreamOptions = CATC
         return totals.groupBy("origin", "hour_start").agg(*[F.sum(name).alias(name) for name in _HOUR_TOTALS])
 
     def apply(legs: DataFrame, batch_id: int) -> None:
-        totals = legs.groupBy("origin", period_start(F.col("departed_at"), _HOUR).alias("hour_start")).agg(
+        write_table(legs.where(~is_timely()), f"{store}/set_aside/batch_id={batch_id}")
+        hours = legs.where(is_timely()).groupBy("origin", period_start(F.col("departed_at"), _HOUR).alias("hour_start"))
+        totals = hours.agg(
             F.count("*").alias("n_legs"),
             F.count_if(delay >= LATE_MINUTES).alias("n_delayed"),
             F.count(delay).alias("n_delays"),
@@ -71,10 +66,7 @@ def count_hours(departures: DataFrame, store: str, options: StreamOptions = CATC
         )
         table.merge(materialize(totals), add_up, batch_id)
 
-    timely = without_replays(departures.where(is_timely()).select(*_LEG_COLUMNS), options)
-    stale = without_replays(departures.where(~is_timely()), options)
-    writers = {"hourly": timely.writeStream.foreachBatch(apply), "set_aside": append_to(stale, f"{store}/set_aside")}
-    run_writers(spark, writers, store, options)
+    run_without_replays(departures, apply, store, "hourly", options)
     return hourly_board(spark, store)
 
 
@@ -103,7 +95,9 @@ def track_bursts(departures: DataFrame, store: str, options: StreamOptions = CAT
             table.replace(_join_bursts(runs), weeks, batch_id)
 
     delayed = departures.where(is_timely() & F.col("origin").isNotNull() & (F.col("dep_delay") >= LATE_MINUTES))
-    single_legs = without_replays(delayed.select(*_LEG_COLUMNS), options).select(
+    single_legs = delayed.select(
+        "leg_id",
+        "received_at",
         "origin",
         F.col("departed_at").alias("first_departed_at"),
         F.col("departed_at").alias("last_departed_at"),
@@ -111,7 +105,7 @@ def track_bursts(departures: DataFrame, store: str, options: StreamOptions = CAT
         F.col("dep_delay").alias("total_dep_delay"),
         F.col("dep_delay").alias("max_dep_delay"),
     )
-    run_batches(single_legs, apply, store, "bursts", options)
+    run_without_replays(single_legs, apply, store, "bursts", options)
     return table.read()
 
 

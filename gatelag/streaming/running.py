@@ -1,4 +1,4 @@
-"""What all streams share: options, replay handling, and running with a checkpoint."""
+"""What all streams share: options, and running with a checkpoint."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,16 +24,10 @@ class StreamOptions:
 
     ``every`` is the time between batches, such as ``"1 minute"``; without it the stream stops once it has
     caught up. ``files_per_batch`` bounds the size of a batch.
-
-    ``replay_horizon``, such as ``"2 days"``, lets the stream forget the ids of legs received longer ago,
-    which bounds its state. Set it only for a feed that is read in the order of ``received_at`` to within
-    that time, since older messages are taken for replays. Without it any order is exact, at the price of
-    one stored id per leg.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    replay_horizon: str | None = None
 
 
 CATCH_UP = StreamOptions()
@@ -44,13 +38,6 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, options: StreamOpti
     return stream_table(spark, data_dir, name, options.files_per_batch)
 
 
-def without_replays(departures: DataFrame, options: StreamOptions) -> DataFrame:
-    """Let each ``leg_id`` through once. The state is spread by that id, so a busy airport makes no hot task."""
-    if options.replay_horizon is None:
-        return departures.dropDuplicates(["leg_id"])
-    return departures.withWatermark("received_at", options.replay_horizon).dropDuplicatesWithinWatermark(["leg_id"])
-
-
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """A Parquet sink. Its commit log makes every row appear exactly once to Spark's readers."""
     return stream.writeStream.format("parquet").option("path", path)

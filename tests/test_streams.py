@@ -119,12 +119,38 @@ def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path
     assert job.result().count() == 2
 
 
-def test_a_replay_horizon_is_exact_for_a_feed_in_time_order(send, run):
-    first, second, third = leg(1, NOON), leg(2, at(48)), leg(3, at(96))
-    for batch in ([first, first], [second], [third, second], [first, third]):
-        send("departures", *batch)
-    board = run(departures.stream_hourly_departures, StreamOptions(files_per_batch=1, replay_horizon="1 hour"))
-    assert values(board, "n_legs") == [1, 1, 1]
+def test_every_leg_is_on_the_board_or_set_aside_in_any_order(spark, small_dir, tmp_path, run):
+    rows = pq.read_table(f"{small_dir}/departures.parquet").sort_by("received_at")
+    third = len(rows) // 3
+    for start in (2 * third, 0, third):
+        deliver(tmp_path / "feed", "departures", rows.slice(start, third + 100))
+        board = run(departures.stream_hourly_departures)
+    set_aside = spark.read.parquet(str(tmp_path / "store" / "set_aside"))
+    assert sum(values(board, "n_legs")) + set_aside.count() == len(rows["leg_id"].unique())
+
+
+def test_a_batch_reads_only_the_stored_hours_that_it_touches(tmp_path, send, run):
+    send("departures", leg(1, NOON), leg(2, at(48)))
+    run(departures.stream_hourly_departures)
+    earlier_hour, _ = sorted(tmp_path.glob("store/seen_legs/hourly/data/*/part=*/*.parquet"))
+    # Deliberately corrupted for the test: reading this hour would fail.
+    earlier_hour.write_bytes(b"unreadable")
+    send("departures", leg(2, at(48)), leg(3, at(48.5)))
+    assert sorted(values(run(departures.stream_hourly_departures), "n_legs")) == [1, 2]
+
+
+@pytest.mark.parametrize("name", ["arrival_upsert", "stream_arrival_match"])
+def test_batches_do_not_rewrite_what_is_stored(spark, tiny_dir, tmp_path, run, name):
+    n_messages = 0
+    for feed in FEEDS.get(name, ["arrival_reports"]):
+        rows = pq.read_table(f"{tiny_dir}/{feed}.parquet")
+        rows = rows.sort_by("received_at" if feed == "departures" else "reported_at")
+        for eighth in rows.to_batches(math.ceil(len(rows) / 8)):
+            deliver(tmp_path / "feed", feed, pa.table(eighth))
+        n_messages += len(rows)
+    assert_same_rows(run(STREAMS[name]), STREAMS[name](spark, tiny_dir))
+    for stored in tmp_path.glob("store/*/data"):
+        assert sum(pq.read_metadata(path).num_rows for path in stored.rglob("*.parquet")) <= n_messages
 
 
 def test_a_late_leg_joins_two_bursts_across_stored_partitions(spark, tmp_path, send, run):
