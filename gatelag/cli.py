@@ -12,10 +12,9 @@ from gatelag.jobs import forecasting, history, statistics
 from gatelag.jobs.exploration import describe_file, run_exploration
 from gatelag.jobs.ingest import ingest_folder
 from gatelag.jobs.loading import DeliveryLoader
-from gatelag.jobs.training import run_training
+from gatelag.jobs.training import MissingIdsError, run_training
 from gatelag.operators.selection import AbsentColumnsError
 from gatelag.session import build_session
-from gatelag.sources.deliveries import read_lines
 from gatelag.sources.tables import write_table
 from gatelag.streaming.running import StreamOptions
 
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = arguments.run(build_session(f"gatelag {arguments.command}"), arguments)
-    except AbsentColumnsError as error:
+    except (AbsentColumnsError, MissingIdsError) as error:
         print(f"gatelag: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -79,11 +78,11 @@ def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     return loader.ledger()
 
 
-def _merge(spark: SparkSession, given: Namespace) -> None:
-    """Merge new and restated flights from deliveries into the stored history."""
-    table = history.history_table(spark, given.store)
-    history.start_history(table, spark.read.parquet(given.flights))
-    history.merge_deliveries(table, read_lines(spark, given.csv_dir))
+def _merge(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge the deliveries that are not merged yet into the stored history, and count the rejected lines."""
+    history.start_history(history.history_table(spark, given.store), spark.read.parquet(given.flights))
+    history.merge_folder(spark, given.store, given.csv_dir)
+    return history.quarantine_table(spark, given.store).read().groupBy("reason", "bad_column").count()
 
 
 def _update_statistics(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -114,7 +113,7 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a stream from where it last stopped."""
-    options = StreamOptions(given.every, given.files_per_batch, given.replay_horizon)
+    options = StreamOptions(given.every, given.files_per_batch)
     return catalog.STREAMS[given.name](spark, given.data_dir, given.store, options)
 
 
@@ -155,7 +154,6 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "data_dir", "store", choices=list(catalog.STREAMS))
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
-    stream.add_argument("--replay-horizon", help="forget leg ids after this long; only for a feed in time order")
     return parser
 
 

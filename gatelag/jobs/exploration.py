@@ -14,7 +14,6 @@ from gatelag.columns import FLIGHT_ID, MEASURES, TURNAROUND, TURNAROUND_SIGNALS,
 from gatelag.concurrency import map_concurrently
 from gatelag.functions.delays import delay_bucket
 from gatelag.functions.formatting import format_metric
-from gatelag.functions.missing import column
 from gatelag.operators import profile
 from gatelag.operators.correlation import correlate_with
 from gatelag.operators.ranking import sort_by_measure
@@ -23,7 +22,7 @@ from gatelag.operators.selection import require_columns
 from gatelag.operators.summaries import delay_subtotals
 from gatelag.plans import charts, delays
 from gatelag.plans.correlations import correlation_ranking
-from gatelag.sources.csv_files import parsed_once, read_csv, read_flight_file, with_declared_types
+from gatelag.sources.csv_files import MALFORMED_LINE, malformed_rows, parsed_once, read_csv, read_flight_file
 from gatelag.sources.tables import write_table, write_tables
 from gatelag.workspace import materialize
 
@@ -55,16 +54,16 @@ def run_exploration(
 ) -> DataFrame:
     """Explore a headed CSV flight file and return the report: one ``figure`` per section, item and measure.
 
-    Under ``output_dir`` it replaces the tables ``schema``, ``report``, one per section, and six under
-    ``charts``. If needed columns are absent, it names them and writes nothing.
+    Under ``output_dir`` it replaces the tables ``schema``, ``malformed_rows``, ``report``, one per section, and six
+    under ``charts``. If needed columns are absent, it names them and writes nothing.
     """
-    flight_file = read_flight_file(spark, input_path, infer_types, csv_options)
+    flight_file = read_flight_file(spark, input_path, infer_types, csv_options, mark_malformed=True)
     require_columns(flight_file, NEEDED_COLUMNS)
-    schema = profile.schema_report(flight_file.drop(FLIGHT_ID))
-    with parsed_once(_without_unused_text(flight_file)) as as_read:
-        flights = with_declared_types(as_read, NEEDED_COLUMNS)
-        sections = _sections(as_read.drop(FLIGHT_ID), flights)
-        stored = write_tables(spark, {"schema": schema, **sections, **_charts(flights, sections)}, output_dir)
+    schema = profile.schema_report(flight_file.drop(FLIGHT_ID, MALFORMED_LINE))
+    with parsed_once(flight_file) as flights:
+        sections = _sections(flights.drop(FLIGHT_ID, MALFORMED_LINE))
+        tables = {"schema": schema, "malformed_rows": malformed_rows(flights), **sections, **_charts(flights, sections)}
+        stored = write_tables(spark, tables, output_dir)
     return write_table(_report(stored), f"{output_dir}/report")
 
 
@@ -73,13 +72,7 @@ def describe_file(spark: SparkSession, input_path: str, csv_options: Mapping[str
     return profile.schema_and_shape(read_csv(spark, input_path, options=csv_options))
 
 
-def _without_unused_text(flights: DataFrame) -> DataFrame:
-    """Blank the text of which only the gaps are counted; it is most of the file's bytes."""
-    unused = [name for name, kind in flights.drop(FLIGHT_ID, *NEEDED_COLUMNS).dtypes if kind == "string"]
-    return flights.withColumns({name: F.substring(column(name), 1, 0) for name in unused})
-
-
-def _sections(source: DataFrame, flights: DataFrame) -> dict[str, DataFrame]:
+def _sections(flights: DataFrame) -> dict[str, DataFrame]:
     keys = ["category", *BREAKDOWN_KEYS]
     categorized = flights.withColumn("category", delay_bucket(F.col("arr_delay")))
     shared = [
@@ -93,8 +86,8 @@ def _sections(source: DataFrame, flights: DataFrame) -> dict[str, DataFrame]:
     shown_rows = format_metric(F.col("n_rows"), 0, grouped=True).alias("shown")
     shown_corr = format_metric(F.col("corr"), 4, signed=True).alias("shown")
     return {
-        "shape": profile.table_shape(source).select(F.lit("all").alias("scope"), "*", shown_rows),
-        "missing": profile.count_missing(source),
+        "shape": profile.table_shape(flights).select(F.lit("all").alias("scope"), "*", shown_rows),
+        "missing": profile.count_missing(flights),
         "describe": described,
         "category": sort_by_measure(by["category"].select("category", "flight_count"), "flight_count", "category"),
         "weekday": delays.weekday_series(by["day_of_week"]),

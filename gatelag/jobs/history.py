@@ -5,6 +5,8 @@ hold several rows. The latest file that mentions a slot supplies all of its rows
 columns replace nothing and are never replaced.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def history_table(spark: SparkSession, store: str) -> VersionedTable:
     return VersionedTable(spark, f"{store}/history", schema, month, rebalance=False)
 
 
+def quarantine_table(spark: SparkSession, store: str) -> VersionedTable:
+    """The lines that merges have rejected, once each and with their reasons."""
+    schema = deliveries.QUARANTINE_SCHEMA
+    return VersionedTable(spark, f"{store}/merge_quarantine", schema, resolve=lambda lines: lines.distinct())
+
+
 def start_history(history: VersionedTable, flights: DataFrame) -> None:
     """Fill the history with the flight table, unless it has been started already."""
     require_columns(flights, [FLIGHT_ID, *SOURCE_COLUMNS])
@@ -48,11 +56,28 @@ def merge_deliveries(history: VersionedTable, lines: DataFrame) -> None:
             history.replace(_restated(history.read(months), delivered), months)
 
 
+def merge_lines(store: str, lines: DataFrame) -> None:
+    """Merge the good lines into the store's history, and add the rejected ones to its quarantine."""
+    quarantine_table(lines.sparkSession, store).append(deliveries.rejected_lines(lines))
+    merge_deliveries(history_table(lines.sparkSession, store), lines)
+
+
+def merge_folder(spark: SparkSession, store: str, csv_dir: str) -> None:
+    """``merge_lines`` for a folder of CSV files. Files that were merged before are not opened."""
+    merged = VersionedTable(spark, f"{store}/merged_files", "file_name string")
+    pending = deliveries.pending_files(deliveries.list_files(spark, csv_dir), merged.read())
+    for names in batched(pending, deliveries.FILES_PER_STEP):
+        lines = deliveries.read_named_files(spark, csv_dir, names)
+        merge_lines(store, lines)
+        merged.append(lines.select("file_name").distinct())
+
+
 def delivery_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge all deliveries into the history, and return each of its rows' source, slot and delays."""
-    history = history_table(spark, store or new_folder(spark, "history"))
+    store = store or new_folder(spark, "history")
+    history = history_table(spark, store)
     start_history(history, read_flights(spark, data_dir))
-    merge_deliveries(history, read_table(spark, data_dir, "flight_lines"))
+    merge_lines(store, read_table(spark, data_dir, "flight_lines"))
     return history.read().select("source_table", "source_id", *SLOT, "dep_delay", "arr_delay", "arr_del15")
 
 

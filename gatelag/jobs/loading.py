@@ -4,11 +4,10 @@ Each file's rows are one partition of ``<store>/flights``, and a file enters ``<
 are written. A file that is not in the ledger is loaded again, which replaces whatever it had left behind.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
 from itertools import batched, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelag.columns import SOURCE_SCHEMA
@@ -16,7 +15,7 @@ from gatelag.operators.lookup import broadcast_if_small
 from gatelag.sources import deliveries
 from gatelag.sources.tables import read_stored, read_table
 from gatelag.sources.versioned import VersionedTable
-from gatelag.workspace import cached, new_folder
+from gatelag.workspace import cached, new_folder, scratch_folder
 
 _LEDGER_SCHEMA = (
     "file_name string, n_lines bigint, n_loaded bigint, n_skipped bigint, n_rejected bigint, "
@@ -44,23 +43,35 @@ class DeliveryLoader:
         return read_stored(self._spark, f"{self._store}/flights", schema).join(finished, "file_name", "semi")
 
     def load_lines(self, lines: DataFrame, max_files: int | None = None) -> int:
-        """Load the unfinished files of a table of lines, or the first ``max_files``; return how many."""
-        return self._load(lines, lambda names: lines.where(F.col("file_name").isin(*names)), max_files)
+        """Load the unfinished files of a table of lines, or the first ``max_files``; return how many.
+
+        The table is read twice however many steps there are: for its file names, and to divide its lines by step.
+        """
+        pending = lines.select("file_name").distinct().join(self.ledger(), "file_name", "anti")
+        numbered = pending.withColumn("file_no", F.row_number().over(Window.orderBy("file_name")) - 1)
+        chosen = numbered if max_files is None else numbered.where(F.col("file_no") < max_files)
+        step = F.floor(F.col("file_no") / self._files_per_step)
+        steps = broadcast_if_small(chosen.select("file_name", step.alias("step")))
+        n_files = steps.count()
+        with scratch_folder(self._spark, "pending-lines") as folder:
+            lines.join(steps, "file_name").write.partitionBy("step").parquet(f"{folder}/lines")
+            for step_no in range(math.ceil(n_files / self._files_per_step)):
+                self._load_step(self._spark.read.schema(lines.schema).parquet(f"{folder}/lines/step={step_no}"))
+        return n_files
 
     def load_folder(self, csv_dir: str, max_files: int | None = None) -> int:
         """``load_lines`` for a folder of CSV files. Finished files are not opened."""
-        read = partial(deliveries.read_named_files, self._spark, csv_dir)
-        return self._load(deliveries.list_files(self._spark, csv_dir), read, max_files)
-
-    def _load(self, offered: DataFrame, read: Callable[[Sequence[str]], DataFrame], max_files: int | None) -> int:
-        names = islice(deliveries.pending_files(offered, self.ledger()), max_files)
-        n_loaded = 0
-        for step in batched(names, self._files_per_step):
-            with cached(deliveries.check_lines(read(step)).drop("line_text")) as checked:
-                self._write_rows(checked)
-                self._record_files(checked)
-            n_loaded += len(step)
-        return n_loaded
+        pending = deliveries.pending_files(deliveries.list_files(self._spark, csv_dir), self.ledger())
+        n_files = 0
+        for names in batched(islice(pending, max_files), self._files_per_step):
+            self._load_step(deliveries.read_named_files(self._spark, csv_dir, names))
+            n_files += len(names)
+        return n_files
+
+    def _load_step(self, lines: DataFrame) -> None:
+        with cached(deliveries.check_lines(lines).drop("line_text")) as checked:
+            self._write_rows(checked)
+            self._record_files(checked)
 
     def _write_rows(self, checked: DataFrame) -> None:
         writer = deliveries.good_rows(checked).drop("line_id").write.partitionBy("file_name")
@@ -76,7 +87,7 @@ class DeliveryLoader:
             F.min("fl_date").alias("first_date"),
             F.max("fl_date").alias("last_date"),
         )
-        self._ledger.replace(self.ledger().unionByName(entries))
+        self._ledger.append(entries)
 
 
 def csv_resumable_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

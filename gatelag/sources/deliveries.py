@@ -21,15 +21,25 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
 GOOD, SKIPPED, REJECTED = "good", "skipped", "rejected"
 # Files that one Spark job takes in: enough to fill a cluster, and the most that a stop can set back.
 FILES_PER_STEP = 1_000
+QUARANTINE_SCHEMA = (
+    "line_id bigint, file_name string, line_no bigint, reason string, bad_column string, bad_field string, "
+    "line_text string"
+)
 
 _HEADER_START = "MONTH"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of a folder or list of CSV files. ``line_id`` is unique among the files read together."""
+    """The lines of a folder or list of CSV files.
+
+    A file's ``line_id`` values count up from a 63-bit hash of its name, so they are the same in every run and
+    whichever files are read with it.
+    """
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
     named = text.select(_file_name(), F.col("value").alias("line_text"))
-    return number_records(materialize(mark_positions(named)), "line_id", in_file="line_no").select(*LINE_COLUMNS)
+    numbered = number_records(materialize(mark_positions(named)), "line_no", per_file=True)
+    line_id = F.shiftright(F.xxhash64("file_name"), 1) + F.col("line_no")
+    return numbered.withColumn("line_id", line_id).select(*LINE_COLUMNS)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,7 +124,7 @@ def test_files_written_by_another_csv_library_load_unchanged(spark, tmp_path):
     loaded = spark.read.parquet(str(tmp_path / "out" / "flights"))
     expected = [(2, 12, ' a "b", é ', None, -7.5)]
     assert_same_rows(loaded.select("line_no", "month", "origin", "dest", "arr_delay"), expected)
-    assert_same_rows(stored["quarantine"], [(3, "one.csv", 3, "bad_shape", None, None, '"cut","off"\r')])
+    assert_same_rows(stored["quarantine"].drop("line_id"), [("one.csv", 3, "bad_shape", None, None, '"cut","off"\r')])
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
@@ -132,7 +132,9 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     lines = [(name, line_no, f"{name}\r{line_no}") for name, size in sizes.items() for line_no in range(1, size + 1)]
     for name in sizes:
         (tmp_path / name).write_bytes("\n".join(text for file, _, text in lines if file == name).encode())
-    expected = [(line_id, *line) for line_id, line in enumerate(lines, start=1)]
+    first_ids = {name: min(deliveries.read_lines(spark, str(tmp_path / name)).collect()).line_id for name in sizes}
+    expected = [(first_ids[name] + line_no - 1, name, line_no, text) for name, line_no, text in lines]
+    assert len({line[0] for line in expected}) == len(lines)
     for split_bytes in ("4000", "128m"):
         splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
         with session_settings(spark, splitting):

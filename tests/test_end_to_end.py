@@ -9,11 +9,11 @@ import pytest
 
 from gatelag.catalog import QUERIES
 from gatelag.cli import main
-from gatelag.columns import SOURCE_TYPES
+from gatelag.columns import MEASURES, SOURCE_TYPES
 from gatelag.jobs.exploration import REPORT_LAYOUT, describe_file, run_exploration
 from gatelag.plans import correlations_sql, delays_sql, profiles_sql
 from tests.building import HEADER, csv_line
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 EXPLORATION_CHARTS = {"delay_histogram", "weekdays", "months", "causes", "weather_correlations", "departure_vs_arrival"}
 
@@ -38,7 +38,7 @@ def source_file(data_dir: str, folder: Path) -> Path:
 def test_exploration_writes_every_section_and_chart(spark, small_dir, tmp_path, flags):
     output = tmp_path / "out"
     assert run("explore", source_file(small_dir, tmp_path), output, *flags) == 0
-    assert {path.name for path in output.iterdir()} == {"schema", "report", "charts", *REPORT_LAYOUT}
+    assert {path.name for path in output.iterdir()} == {"schema", "malformed_rows", "report", "charts", *REPORT_LAYOUT}
     assert {path.name for path in (output / "charts").iterdir() if len(pd.read_parquet(path))} == EXPLORATION_CHARTS
     schema = pd.read_parquet(output / "schema")
     assert dict(zip(schema["column_name"], schema["data_type"])) == SOURCE_TYPES
@@ -75,6 +75,27 @@ def test_a_rerun_replaces_the_output_and_undefined_figures_stop_nothing(spark, t
     assert pd.read_parquet(output / "charts" / "weather_correlations").empty
 
 
+def test_both_ways_of_typing_give_one_report_despite_na_and_nan(spark, tmp_path):
+    strays = [csv_line(arr_delay="NA", arr_del15="NA", distance="NaN"), csv_line(arr_delay="NaN", month="NaN")]
+    lines = [HEADER, csv_line(arr_delay=5, month=1, distance=9, origin="007", dep_del15="NaN"), *strays]
+    (tmp_path / "odd.csv").write_text("\n".join(lines))
+    declared, inferred = (
+        run_exploration(spark, str(tmp_path / "odd.csv"), str(tmp_path / str(infer)), infer) for infer in (False, True)
+    )
+    assert_same_rows(declared, inferred)
+    figures = inferred.toPandas().set_index(["section", "item", "measure"])["figure"].sort_index()
+    assert all(figures["missing", name, "n_missing"] + figures["describe", name, "count"] == 3 for name in MEASURES)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "False" / "malformed_rows")), list(enumerate(strays, start=2)))
+
+
+def test_a_blank_id_stops_the_training_by_name(tmp_path, capsys):
+    lines = [f"FLIGHT_ID,{HEADER}", *(f"{flight_id},{csv_line()}" for flight_id in (1, "", "x"))]
+    (tmp_path / "ids.csv").write_text("\n".join(lines))
+    assert run("train", tmp_path / "ids.csv", tmp_path / "out") == 1
+    assert "flight_id is blank or unreadable in 2 rows" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("command", ["explore", "train"])
 def test_absent_columns_are_named_and_nothing_is_written(tmp_path, capsys, command):
     (tmp_path / "short.csv").write_text(HEADER.replace("SNOW_IN,", "").replace("ORIGIN,", "") + "\n")
@@ -84,9 +105,13 @@ def test_absent_columns_are_named_and_nothing_is_written(tmp_path, capsys, comma
     assert not (tmp_path / "out").exists()
 
 
-def test_training_on_a_file_without_ids(tiny_dir, tmp_path):
-    output = tmp_path / "out"
-    assert run("train", source_file(tiny_dir, tmp_path), output) == 0
+@pytest.mark.parametrize("flags", [[], ["--infer-types"]])
+def test_training_on_a_file_without_ids(tiny_dir, tmp_path, flags):
+    output, flight_file = tmp_path / "out", source_file(tiny_dir, tmp_path)
+    with flight_file.open("a") as file:
+        file.write(csv_line(distance="NA"))
+    assert run("train", flight_file, output, *flags) == 0
+    assert list(pd.read_parquet(output / "malformed_rows")["malformed_line"]) == [csv_line(distance="NA")]
     scores = pd.read_parquet(output / "scores").set_index("model_name")
     forest, regressor = scores.loc["RF Classifier"], scores.loc["RF Regressor"]
     funnel = pd.read_parquet(output / "row_funnel").set_index("stage")["n_rows"]
