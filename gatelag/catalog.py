@@ -15,13 +15,14 @@ from gatelag.plans import (
     evaluation,
     fair_rankings,
     features,
+    knock_on,
     model_studies,
     predictions,
     profiles,
     quality,
     reliability,
 )
-from gatelag.streaming import arrivals, departures, flights, refresh, scoring
+from gatelag.streaming import accuracy, arrivals, departures, flights, refresh, scoring
 
 type Query = Callable[..., DataFrame]
 
@@ -39,8 +40,8 @@ def _queries_of(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-REPORTS = _queries_of(profiles, quality, delays, drilldowns, fair_rankings, reliability, correlations, charts)
+REPORTS = _queries_of(profiles, quality, delays, drilldowns, fair_rankings, reliability, knock_on, correlations, charts)
 MODELS = _queries_of(features, predictions, model_studies, evaluation, forecasting)
 LOADS = _queries_of(ingest, loading, history, statistics)
-STREAMS = _queries_of(flights, departures, arrivals, scoring, refresh)
+STREAMS = _queries_of(flights, departures, arrivals, scoring, refresh, accuracy)
 QUERIES = REPORTS | MODELS | LOADS | STREAMS

@@ -15,12 +15,13 @@ PROMISES = {
     "arrival_reports": (["report_id"], False),
     "class_forecasts": (["case_id", "model_name"], False),
     "delay_forecasts": (["case_id", "model_name"], False),
+    "aircraft_legs": (["movement_id"], False),
     "lineitem": (["l_orderkey"], False),
     "orders": (["o_orderkey"], True),
     "events": (["event_id"], False),
 }
 # In these feeds, rows with one id are copies of each other.
-REPLAYED = ("departures", "arrival_reports")
+REPLAYED = ("departures", "arrival_reports", "aircraft_legs")
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_TEXTS = ["", " ", "NaN", "null", 'a,"b"', "é ", "two\nlines", "back\\slash", "Ａ", "\U0001f6eb"]

@@ -12,6 +12,7 @@ from gatelag.plans import (
     evaluation_sql,
     fair_rankings_sql,
     features_sql,
+    knock_on_sql,
     profiles_sql,
     quality_sql,
     reliability_sql,
@@ -26,6 +27,7 @@ SQL_MODULES = (
     drilldowns_sql,
     fair_rankings_sql,
     reliability_sql,
+    knock_on_sql,
     correlations_sql,
     charts_sql,
     features_sql,

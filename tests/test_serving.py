@@ -1,6 +1,7 @@
 """Saved models scoring live departures, and their replacement as landings come in."""
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
@@ -12,11 +13,13 @@ from gatelag.models.estimators import logistic_classifier
 from gatelag.models.scoring import score_legs
 from gatelag.operators.selection import AbsentColumnsError
 from gatelag.sources.tables import read_flights, read_table, stream_table
-from gatelag.streaming import scoring
-from gatelag.streaming.refresh import FIRST_MODEL, ModelRefresher
+from gatelag.streaming import refresh, scoring
+from gatelag.streaming.accuracy import live_forecast_accuracy
 from tests.building import deliver, stop
 from tests.comparing import assert_same_rows, pairwise_auc
 
+FEEDS = ("departures", "arrival_reports")
+
 
 def with_truth(result, data_dir: str) -> pd.DataFrame:
     """The scored legs beside their last landing; checks on the way that every leg has exactly one fitting row."""
@@ -57,19 +60,49 @@ def test_the_scoring_stream_keeps_its_model_over_a_restart(spark, small_dir, tmp
     assert pairwise_auc(late, found["probability"]) > pairwise_auc(late, found["dep_delay"]) - 0.04
 
 
-def test_a_challenger_serves_only_once_it_does_better(spark, tiny_dir, small_dir, tmp_path):
+def test_a_challenger_serves_only_once_it_does_better(spark, tiny_dir, small_dir, tmp_path, monkeypatch):
     # With its late flags turned over, the history makes a first model that real landings must beat.
     misleading = read_flights(spark, tiny_dir).withColumn("arr_del15", 1 - F.col("arr_del15"))
-    reports = pq.read_table(f"{small_dir}/arrival_reports.parquet")
-    for arriving in (reports.slice(0, 5), reports.slice(5), reports):
-        deliver(tmp_path, "arrival_reports", arriving)
-        refresher = ModelRefresher(misleading, str(tmp_path / "store"), logistic_classifier())
-        feeds = stream_table(spark, small_dir, "departures"), stream_table(spark, str(tmp_path), "arrival_reports")
-        ledger = refresher.run(*feeds)
-
-    too_few, better, replayed = ledger.orderBy("batch_id").collect()
-    assert (too_few.is_promoted, too_few.serving_model, too_few.challenger_auc) == (False, FIRST_MODEL, None)
+    legs, reports = (pq.read_table(f"{small_dir}/{name}.parquet") for name in FEEDS)
+    next_leg = legs.drop_null().slice(0, 1).set_column(0, "leg_id", pa.array([-1]))
+    for arriving in ([legs, reports.slice(0, 1)], [legs.slice(0, 9), reports.slice(1)], [next_leg, reports]):
+        if arriving[0] is next_leg:
+            monkeypatch.setattr(refresh, "fit_pipeline", stop)
+        for name, rows in zip(FEEDS, arriving):
+            deliver(tmp_path, name, rows)
+        refresher = refresh.ModelRefresher(misleading, str(tmp_path / "store"), logistic_classifier())
+        ledger = refresher.run(*(stream_table(spark, str(tmp_path), name) for name in FEEDS))
+
+    one_class, better, replayed = ledger.orderBy("batch_id").collect()
+    assert (one_class.is_promoted, one_class.challenger_auc) == (False, None)
     assert better.is_promoted and better.serving_auc < 0.5 < better.challenger_auc
     assert (replayed.n_learned_legs, replayed.n_held_out_legs) == (better.n_learned_legs, better.n_held_out_legs)
-    assert not replayed.is_promoted and replayed.serving_auc == better.challenger_auc
-    assert refresher.serving_model_dir().endswith(better.serving_model)
+    assert (replayed.is_promoted, replayed.serving_model) == (False, better.serving_model)
+    models = refresher.scores().groupBy("model", F.col("leg_id") == -1).count()
+    n_legs = len(legs["leg_id"].unique())
+    assert_same_rows(models, [(refresh.FIRST_MODEL, False, n_legs), (better.serving_model, True, 1)])
+
+
+def test_daily_accuracy_follows_the_latest_reports_in_any_order(spark, tiny_dir, awkward_dir, tmp_path):
+    feed, store = tmp_path / "feed", str(tmp_path / "store")
+    legs, reports = (pq.read_table(f"{awkward_dir}/{name}.parquet") for name in FEEDS)
+    deliver(feed, "flights", pq.read_table(f"{tiny_dir}/flights.parquet"))
+    for arriving in ([legs[:100], reports[:300]], [legs, reports[:0]], [legs[:0], reports[250:]]):
+        for name, rows in zip(FEEDS, arriving):
+            deliver(feed, name, rows)
+        daily = live_forecast_accuracy(spark, str(feed), store)
+
+    scores = scoring.LegScorer(spark, store, stop).table.read().toPandas()
+    by_age = reports.to_pandas().sort_values(["reported_at", "report_id"], na_position="first")
+    landings = by_age.drop_duplicates("leg_id", keep="last").query("outcome == 'landed'").dropna(subset="arr_delay")
+    expected = []
+    for day, of_day in scores.groupby("dep_date", dropna=False):
+        judged = of_day[of_day["is_scored"]].merge(landings, on="leg_id")
+        late, score = (judged["arr_del15"] >= 1).astype(float), judged["probability"]
+        gaps = (score - late).groupby((score * 10).astype(int).clip(upper=9)).transform("mean").abs()
+        auc = pairwise_auc(late, score) if late.nunique() == 2 else None
+        figures = [day, late.mean(), score.mean(), ((score - late) ** 2).mean(), auc, gaps.mean()]
+        day, *figures = (None if pd.isna(figure) else figure for figure in figures)
+        expected.append((day, len(of_day), int(of_day["is_scored"].sum()), len(judged), *figures))
+    assert len(scores) == len(legs["leg_id"].unique())
+    assert_same_rows(daily, expected)
