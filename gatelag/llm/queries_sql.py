@@ -13,18 +13,24 @@ FROM normalised
 WINDOW same_text AS (PARTITION BY text)
 """
 
-TURN_DIGESTS_SQL = """
-WITH turns AS (
+# A block costs 14 characters and its role, a turn 6 and its text, and each marker within these one backslash.
+TRANSCRIPT_DIGESTS_SQL = r"""
+WITH filled AS (
     SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), turns AS (
+    SELECT *, role IS DISTINCT FROM lag(role) OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) AS opens,
+        repeat(' ', 6) || text || if(opens, repeat(' ', 14) || role, '') AS padded
+    FROM filled
 ), joined AS (
     SELECT conv_id,
-           count(*) AS n_turns,
-           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS all_turns,
-           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS loss_text
+        count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS all_turns,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS loss_text,
+        sum(length(padded) + len(regexp_extract_all(padded, '<\\*(turn|text|/turn)>')))::BIGINT AS formatted_chars
     FROM turns
     GROUP BY conv_id
 )
-SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256,
-       length(loss_text) AS loss_chars, sha256(loss_text) AS loss_sha256
+SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256, length(loss_text) AS loss_chars,
+    sha256(loss_text) AS loss_sha256, formatted_chars
 FROM joined
 """

@@ -56,8 +56,7 @@ def test_repeated_passages(spark, small_dir, texts):
 
 def test_transcript_digests(spark, small_dir):
     turns = read_table(spark, small_dir, "conversations")
-    digests = queries.transcript_digests(turns).drop("formatted_chars")
-    assert_matches_sql(digests, queries_sql.TURN_DIGESTS_SQL, small_dir)
+    assert_matches_sql(queries.transcript_digests(turns), queries_sql.TRANSCRIPT_DIGESTS_SQL, small_dir)
 
 
 def test_benchmark_contamination(spark, small_dir, texts):
