@@ -69,9 +69,9 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, content]).cast(pa.binary())
 
 
-def as_hash_lists(binaries: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The inverse of ``as_binaries`` for 64-bit hashes, without copying them."""
-    return [np.frombuffer(binary.as_buffer(), dtype=np.uint64) for binary in binaries]
+def as_hash_lists(binaries: pa.Array | pa.ChunkedArray, dtype: type = np.uint64) -> list[np.ndarray]:
+    """The inverse of ``as_binaries`` for hashes, without copying them."""
+    return [np.frombuffer(binary.as_buffer(), dtype=dtype) for binary in binaries]
 
 
 def as_lists(values: np.ndarray | pa.Array, owners: np.ndarray, n_lists: int) -> pa.Array:

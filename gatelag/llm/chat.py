@@ -35,7 +35,7 @@ def unescape(text: Column) -> Column:
 def format_segments(
     turns: DataFrame, loss_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """The transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in slices that no task outgrows.
+    """The transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in slices of bounded turn numbers.
 
     One row per conversation and range of ``turns_per_segment`` turn numbers: ``conv_id``, ``segment_no`` from 1,
     ``n_segments``, the slice ``formatted``, and ``loss_spans``, the code points (start, exclusive end) of the slice
@@ -96,7 +96,8 @@ def read_turns(formatted: Column) -> Column:
 
     def turns_of(fields: Column) -> Column:
         role = unescape(F.substr(fields[0], F.lit(len(OPEN_BLOCK) + 1))).alias("role")
-        return F.transform(F.slice(fields, 2, F.size(fields)), lambda text: F.struct(role, unescape(text).alias("text")))
+        texts = F.slice(fields, 2, F.size(fields))
+        return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
     fields_of_blocks = F.transform(F.split(formatted, CLOSE_BLOCK), lambda block: F.split(block, OPEN_TEXT))
     return F.flatten(F.transform(fields_of_blocks, turns_of))
@@ -166,7 +167,8 @@ def _loss_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state["length"] + F.length(piece["markers"])
         end = start + F.length(piece["text"])
-        spans = F.when(piece["has_loss"], F.concat(state["spans"], F.array(_span(start, end)))).otherwise(state["spans"])
+        with_span = F.concat(state["spans"], F.array(_span(start, end)))
+        spans = F.when(piece["has_loss"], with_span).otherwise(state["spans"])
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing_yet = F.struct(F.lit(0).cast("long").alias("length"), F.array().cast(_SPANS).alias("spans"))

@@ -37,16 +37,16 @@ class TreeShape:
 
 
 def merkle_levels(records: DataFrame, shape: TreeShape = TreeShape()) -> list[DataFrame]:
-    """The stored levels of all trees, from the records to the roots, as (``replica``, ``archive``, ``node``, ``digest``).
+    """The stored levels of all trees from the records up, as (``replica``, ``archive``, ``node``, ``digest``).
 
     ``records`` are those of ``index_archives`` with a ``replica`` name. A node gathers a bounded number of children.
     """
     levels = [materialize(records.withColumnRenamed("offset", "node"))]
     children = F.sort_array(F.collect_list(F.struct("node", "digest")))
-    listing = F.array_join(F.transform(children, lambda child: F.concat_ws(":", child["node"], F.hex(child["digest"]))), ",")
+    entries = F.transform(children, lambda child: F.concat_ws(":", child["node"], F.hex(child["digest"])))
     for level in range(shape.n_levels):
         parents = levels[-1].groupBy("replica", "archive", shape.parent(level).alias("parent"))
-        digest = F.unhex(F.sha2(F.concat(F.lit(f"{level}/"), listing), 256))
+        digest = F.unhex(F.sha2(F.concat(F.lit(f"{level}/"), F.array_join(entries, ",")), 256))
         levels.append(materialize(parents.agg(digest.alias("digest")).withColumnRenamed("parent", "node")))
     return levels
 
@@ -82,7 +82,7 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str], shape: Tree
 
 
 def _dissenters(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per offset and replica that is outvoted there: the ``expected`` and the ``found`` record, either possibly null."""
+    """Per offset and replica that is outvoted there: the ``expected`` and the ``found`` record, or null for none."""
     record = F.struct("digest", "length", "record_id", "target_uri")
     held = F.array(*[F.max(F.when(F.col("replica") == name, record)) for name in names])
     votes = F.transform("held", lambda one: F.size(F.filter("held", lambda other: other.eqNullSafe(one))))
@@ -98,7 +98,7 @@ def _dissenters(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _name_faults(dissenters: DataFrame) -> DataFrame:
     """Tell records that are damaged from those that are whole but stand at another offset."""
-    dissenters = materialize(dissenters.withColumns({"lost": F.col("expected.digest"), "gained": F.col("found.digest")}))
+    dissenters = materialize(dissenters.selectExpr("*", "expected.digest AS lost", "found.digest AS gained"))
     copy = ["archive", "replica"]
     gains = dissenters.select(*copy, F.col("gained").alias("lost"), F.lit(True).alias("turned_up")).distinct()
     losses = dissenters.select(*copy, F.col("lost").alias("gained"), F.lit(True).alias("is_known")).distinct()

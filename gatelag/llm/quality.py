@@ -54,7 +54,7 @@ class QualityModel:
 def score_quality(
     documents: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
 ) -> DataFrame:
-    """Co-train on ``documents`` (with ``source``, ``lang``, ``n_chars``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
+    """Co-train on ``documents`` (with ``source``, ``lang``, ``n_chars``) and ``labels`` (``quality`` 0 or 1 by id).
 
     Per row: ``doc_id``, ``text_hash``, the chances of good quality ``content_score``, ``metadata_score`` and combined
     ``score``, and ``kept``. Labelled pages are scored like all others, and texts of any length are read whole.

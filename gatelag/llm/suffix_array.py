@@ -63,7 +63,8 @@ class SuffixArray:
         common = np.zeros(len(positions), dtype=np.int64)
         open_pairs = np.flatnonzero(lengths > 0)
         for step in range(_WORDS_COMPARED_ONE_BY_ONE):
-            open_pairs = open_pairs[self._tokens[positions[open_pairs] + step] == self._tokens[starts[open_pairs] + step]]
+            agree = self._tokens[positions[open_pairs] + step] == self._tokens[starts[open_pairs] + step]
+            open_pairs = open_pairs[agree]
             common[open_pairs] += 1
             open_pairs = open_pairs[lengths[open_pairs] > step + 1]
             if not len(open_pairs):

@@ -36,7 +36,7 @@ def warc_records(pages: DataFrame, captured_at: str) -> DataFrame:
 
 
 def write_archives(records: DataFrame, folder: str, records_per_archive: int = 50_000, compress: bool = True) -> None:
-    """Write each partition's ``record`` values, in order, as archives in a new folder; gzipped whole if ``compress``."""
+    """Write each partition's ``record`` values in order as archives in a new folder, by default gzipped whole."""
     options = {"maxRecordsPerFile": records_per_archive, "zlib.compress.level": "BEST_SPEED"}
     writer = records.select("record").write.options(**options)
     writer.text(folder, compression="gzip" if compress else "none", lineSep=_RECORD_END)

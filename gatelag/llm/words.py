@@ -62,7 +62,8 @@ class Words:
 
     def spellings(self) -> pa.Array:
         """The bytes of each word."""
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.content.translate(None, b" "))]
+        bounds, letters = offsets_of(self.ends - self.starts), self.content.translate(None, b" ")
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
     def hashes(self) -> np.ndarray:

@@ -14,7 +14,8 @@ CLASHING_NAMES = ("text_hash", "score", "kept", "digest", "size", "row", "row_no
 def prose(seed: int, n_words: int) -> list[str]:
     """Random words; two seeds share no phrase."""
     generator = random.Random(seed)
-    return ["".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=generator.randint(3, 11))) for _ in range(n_words)]
+    letters = "abcdefghijklmnopqrstuvwxyzé"
+    return ["".join(generator.choices(letters, k=generator.randint(3, 11))) for _ in range(n_words)]
 
 
 def edited(tokens: list[str], positions, mark: str = "x") -> list[str]:

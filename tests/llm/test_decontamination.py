@@ -46,7 +46,7 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, layout):
     chance = random.Random(5)
 
     def text(n_words):
-        return "".join(chance.choice(["a", "B", "b", "É", "é", "7"]) + chance.choice([" ", ",\n", "_"]) for _ in range(n_words))
+        return "".join(chance.choice("aBbÉé7") + chance.choice([" ", ",\n", "_"]) for _ in range(n_words))
 
     texts = {n: text(chance.randrange(40)) for n in range(60)} | {60: None, 61: "", 62: "?!", None: text(50)}
     items = [(n, text(n)) for n in range(2, 11)] + [(20, None), (21, "..."), (9, text(6)), (None, text(5))]
@@ -62,7 +62,8 @@ def test_ten_words_hit_but_not_nine_nor_ten_across_two_documents(spark):
     texts = {1: filler + item[5:15], 2: item[:9], 3: item[9:18], 4: ["echo"] * 100_000}
     benchmark = table(spark, [(7, " ".join(item)), (8, "echo " * 20_000)], ITEM_FIELDS)
     corpus = documents(spark, {doc_id: " ".join(words) for doc_id, words in texts.items()})
-    assert_same_rows(find_contamination(corpus, benchmark).select("doc_id", "n_hit"), [(1, 10), (2, 0), (3, 0), (4, 10**5)])
+    hits = find_contamination(corpus, benchmark).select("doc_id", "n_hit")
+    assert_same_rows(hits, [(1, 10), (2, 0), (3, 0), (4, 100_000)])
     assert_same_rows(longest_matches(corpus, benchmark), [(7, 10, 5, 1, 200_000), (8, 20_000, 0, 4, 0)])
 
 
@@ -72,6 +73,7 @@ def test_a_tie_for_the_longest_match_goes_to_the_smallest_id(spark):
 
 
 def test_empty_tables(spark):
-    assert findings(find_contamination(documents(spark, {1: "a b"}), table(spark, [], ITEM_FIELDS))) == {1: (2, set(), [])}
+    without_items = find_contamination(documents(spark, {1: "a b"}), table(spark, [], ITEM_FIELDS))
+    assert findings(without_items) == {1: (2, set(), [])}
     assert find_contamination(documents(spark, {}), table(spark, [(1, "a")], ITEM_FIELDS)).isEmpty()
     assert longest_matches(documents(spark, {1: "a b"}), table(spark, [], ITEM_FIELDS)).isEmpty()

@@ -35,7 +35,7 @@ def test_bytes_decide_even_if_all_digests_collide(spark, tmp_path):
     def colliding(texts):
         return digest_texts(documents(spark, texts)).withColumn("digest", F.lit(7).cast("long"))
 
-    snapshots = [write_snapshot(colliding(texts), str(tmp_path / name)) for name, texts in (("a", {8: "x"}), ("b", {9: "y"}))]
+    snapshots = [write_snapshot(colliding({n: text}), str(tmp_path / text)) for n, text in ((8, "x"), (9, "y"))]
     matches = match_batch(colliding({1: "x", 2: "y", 3: "z", 4: "z", 5: "w"}), snapshots)
     expected = [(1, True, 8), (2, True, 9), (3, False, 3), (4, False, 3), (5, False, 5)]
     assert_same_rows(matches.select("doc_id", "seen_before", "first_id"), expected)

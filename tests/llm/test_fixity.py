@@ -19,7 +19,8 @@ SMALL_TREES = TreeShape(range_bytes=300, fan_out=3, n_levels=3)
 
 
 def record(number: int, payload: bytes = b"\xff\x00binary") -> bytes:
-    return b"WARC/1.0\r\nWARC-Record-ID: <%03d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (number, len(payload), payload)
+    header = b"WARC/1.0\r\nWARC-Record-ID: <%03d>\r\nContent-Length: %d" % (number, len(payload))
+    return b"\r\n\r\n".join([header, payload, b""])
 
 
 RECORDS = [record(number) for number in range(100)]
@@ -92,7 +93,7 @@ def test_the_descent_reaches_only_the_damaged_range(spark, replicas):
 
 
 def test_a_broken_gzip_stream_shows_as_missing_records(spark, tmp_path):
-    pages = spark.range(3000, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "sha2(string(id), 512) AS html")
+    pages = spark.range(3000, numPartitions=1).selectExpr("id page_id", "'u' url", "sha2(string(id), 512) html")
     write_archives(warc_records(pages, CAPTURED_AT), str(tmp_path / "a"))
     shutil.copytree(tmp_path / "a", tmp_path / "b", ignore=shutil.ignore_patterns(".*"))
     [path] = (tmp_path / "b").glob("part-*")

@@ -32,7 +32,7 @@ def test_every_stretch_of_the_stream_is_fair_and_reruns_agree(spark):
 
     def stream(rows):
         mix = plan_mix(document_sizes(rows), table(spark, list(weights.items()), WEIGHT_FIELDS))
-        return mix.stream.orderBy("position").select("doc_id", "source", "size", "epoch", "position", "target").collect()
+        return mix.stream.orderBy("position").drop("row_no", "finish_time").collect()
 
     taken, appearances = Counter(), stream(corpus)
     assert [row.position for row in appearances] == list(accumulate([0, *(row.size for row in appearances[:-1])]))

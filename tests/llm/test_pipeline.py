@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from gatelag.sources.tables import read_table, write_table
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, documents, edited, prose, table, with_clashing_columns
 from tests.test_executor_loss import lose_executor_storage
@@ -17,7 +17,8 @@ def side_tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("side-tables")
     labels = [(n, int(n < 30)) for n in range(10, 50)]
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, " ".join(prose(500, 20)))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = [(1, " ".join(prose(500, 20)))]
+    table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -36,13 +37,13 @@ def test_each_stage_drops_its_own_cases_and_survives_lost_executors(spark, side_
         "decontamination": [(6, " ".join(prose(83, 100) + prose(500, 10)))],
     }
     remaining = [*clean, *(row for rows in cases.values() for row in rows)]
-    docs = first = with_clashing_columns(documents(spark, remaining, source=lambda doc_id: doc_id and f"s{doc_id % 3}" or None))
+    docs = first = with_clashing_columns(documents(spark, remaining, source={1: "books", 2: "news"}.get))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = write_table(stage(spark, docs, side_tables), str(tmp_path / name))
         for row in cases[name]:
             remaining.remove(row)
         assert docs.dtypes == first.dtypes
-        assert sorted(map(repr, remaining)) == sorted(repr(tuple(row)) for row in docs.select("doc_id", "text").collect())
+        assert_same_rows(docs.select("doc_id", "text"), remaining)
 
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, side_tables).collect()
     assert mix and all((row.doc_id, row.text) in clean and row[name] == "own" for row in mix for name in CLASHING_NAMES)
