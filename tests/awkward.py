@@ -52,6 +52,8 @@ def write_awkward_tables(source_dir: str, folder: Path) -> str:
             if field.name not in never_null:
                 for row in chance.sample(rows, len(rows) // 50):
                     row[field.name] = chance.choice([None, *ODD_VALUES.get(field.type, [])])
+        if name in REPLAYED:
+            rows = [copied if row[key] == copied[key] else row for row in rows]
         rows.append({column: rows[0][column] for column in never_null} | {key: -1})
         rows += chance.sample(rows, len(rows) // 20)
         rows += [copied] * (len(rows) // 2)
