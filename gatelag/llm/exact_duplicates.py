@@ -103,7 +103,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     repeated = counts.where(F.col("n_rows") > 1).select("digest")
     suspects = broadcast_if_small(reduce(DataFrame.union, positives, repeated), MAX_BROADCAST_BYTES)
 
-    compared = batch.join(suspects, "digest", "left_semi")
+    compared = materialize(batch.join(suspects, "digest", "left_semi"))
     buckets = [
         snapshot.entries.join(broadcast_if_small(digests, MAX_BROADCAST_BYTES), "digest", "left_semi")
         for snapshot, digests in zip(snapshots, positives)
