@@ -20,7 +20,6 @@ from gatelag.llm.arrays import list_sums, offsets_of, owners_of, ranges, scrambl
 from gatelag.llm.components import connected_components
 from gatelag.llm.sieve import as_records, shared_records
 from gatelag.llm.words import shingle_sets
-from gatelag.workspace import staged
 
 PART = np.dtype([("part", "<i8"), ("set_hash", "<i8"), ("spare", "<i4")])
 
@@ -32,14 +31,12 @@ def find_islands(documents: DataFrame, width: int, threshold: Fraction, n_shingl
         return fullest_parts(*shingle_sets(block["text"], width), threshold)
 
     n_expected = 2 * n_shingles * (1 - threshold) / threshold
-    with staged(shared_records(documents, parts_of, PART, n_expected), "shared-parts") as parts:
-        spread = parts.groupBy("part").agg(F.count("*").alias("n_sets"), F.min("set_hash").alias("hub"))
-        with staged(spread, "part-counts") as counts:
-            # A set's parts with the same count and hub are as good as one another, and are ranked as one row.
-            bundles = parts.join(counts, "part").groupBy("set_hash", "spare", "n_sets", "hub").count()
-            widespread_first = Window.partitionBy("set_hash", "spare").orderBy(F.desc("n_sets"), "hub")
-            ranked = bundles.withColumn("rank", F.sum("count").over(widespread_first))
-            followers = connected_components(ranked.where(F.col("rank") > F.col("spare")).select("set_hash", "hub"))
+    with shared_records(documents, parts_of, PART, n_expected) as parts:
+        # A set's parts with the same count and first holder are as good as one another, and are ranked as one row.
+        bundles = parts.groupBy("set_hash", "spare", "n_records", F.col("source_set_hash").alias("hub")).count()
+        widespread_first = Window.partitionBy("set_hash", "spare").orderBy(F.desc("n_records"), "hub")
+        ranked = bundles.withColumn("rank", F.sum("count").over(widespread_first))
+        followers = connected_components(ranked.where(F.col("rank") > F.col("spare")).select("set_hash", "hub"))
     return followers.union(followers.select("root").distinct().select("root", "root")).toDF("set_hash", "island")
 
 

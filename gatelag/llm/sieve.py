@@ -2,56 +2,72 @@
 
 Most keys are thrown away after one shuffle, so they travel as packed parcels of fixed-width records, at less than
 half the bytes of a row each. Only the survivors become rows.
+
+Of a key that one block already sees with several owners, only the smallest record goes to the key's bucket, weighted
+with their number. The others stray to any bucket, and learn the key's first record from a join that Spark can split.
+So even a key that most documents have adds just one record per block to its bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatelag.llm.arrays import as_binaries, runs, scramble
+from gatelag.llm.arrays import as_binaries, opens_run, runs, scramble
 from gatelag.llm.words import text_blocks
 from gatelag.session import shuffle_partitions
+from gatelag.workspace import staged
 
 RECORDS_PER_BUCKET = 1_000_000
 
+_STRAY = 0
+
 
+@contextmanager
 def shared_records(
     documents: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype, n_expected: float
-) -> DataFrame:
-    """The distinct records, one column per field, whose key has at least two different owners.
+) -> Iterator[DataFrame]:
+    """For one block of code, the stored records whose key has at least two different owners.
 
     ``records_of`` turns a block of documents into a structured array of ``layout``, whose first field is the 64-bit
     key and whose second is the owner. ``n_expected`` estimates their total; it only sets the number of buckets.
 
-    A key that a block already sees with two owners is settled there: one of its records goes to the key's bucket as a
-    witness and the others go anywhere. So even a key that most documents have adds one record per block to a bucket.
+    A row has the record's fields, those of its key's smallest record as ``source_<field>``, and the key's
+    ``n_records``. Equal records are mostly merged, but may appear twice and count more than once.
     """
+    key, owner = layout.names[:2]
     n_buckets = max(shuffle_partitions(documents.sparkSession), int(n_expected // RECORDS_PER_BUCKET) + 1)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             records = records_of(block)
-            is_shared, witnesses = _shared_keys(records)
-            salts = np.where(is_shared, records[layout.names[1]], 0)
-            salts[witnesses] = 0
-            buckets = scramble(records[layout.names[0]] + salts) % np.uint64(n_buckets)
+            weights = np.ones(len(records), dtype=np.int32)
+            shared = _shared_in_order(records, weights)
+            firsts, n_records = runs(records[key][shared])
+            weights[shared] = _STRAY
+            weights[shared[firsts]] = n_records
+
+            buckets = scramble(records[key] + np.where(weights == _STRAY, records[owner], 0)) % np.uint64(n_buckets)
             order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
             bounds = np.append(runs(buckets[order])[0], len(order))
-            parcels = {"records": as_binaries(records[order], bounds), "settled": as_binaries(is_shared[order], bounds)}
-            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]].view(np.int64), **parcels})
+            parcels = {"records": as_binaries(records[order], bounds), "weights": as_binaries(weights[order], bounds)}
+            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **parcels})
 
     def sift(parcels: pa.Table) -> pa.Table:
         records = np.frombuffer(b"".join(parcels["records"].to_pylist()), dtype=layout)
-        settled = np.frombuffer(b"".join(parcels["settled"].to_pylist()), dtype=bool)
-        survivors = records[settled | _shared_keys(records)[0]]
-        return pa.table({name: np.ascontiguousarray(survivors[name]) for name in layout.names})
+        return _survivors(records, np.frombuffer(b"".join(parcels["weights"].to_pylist()), dtype=np.int32))
 
-    schema = from_arrow_schema(pa.schema({name: pa.from_numpy_dtype(layout[name]) for name in layout.names}))
-    packed = documents.mapInArrow(pack, "bucket long, records binary, settled binary")
-    return packed.groupBy("bucket").applyInArrow(sift, schema).distinct()
+    schema = from_arrow_schema(_survivors(np.empty(0, layout), np.empty(0, np.int32)).schema)
+    packed = documents.mapInArrow(pack, "bucket int, records binary, weights binary")
+    sifted = packed.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(sift, schema)
+    with staged(sifted, "shared-records") as rows:
+        is_stray, fields = F.col("n_records") == _STRAY, layout.names
+        strays = rows.where(is_stray).select(*fields).join(rows.where("leads_strays").drop(*fields[1:]), key)
+        yield rows.where(~is_stray).unionByName(strays).drop("leads_strays")
 
 
 def as_records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -62,12 +78,29 @@ def as_records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _shared_keys(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each record's key has another owner among these records, and the position of one record per key."""
+def _shared_in_order(records: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The positions, sorted by record, of those whose key has two owners here or a record that stands for several."""
     keys, owners = (np.ascontiguousarray(records[name]) for name in records.dtype.names[:2])
-    order = np.argsort(keys)
-    firsts, lengths = runs(keys[order])
-    owners = owners[order]
-    is_shared = np.empty(len(records), dtype=bool)
-    is_shared[order] = np.repeat(np.logical_or.reduceat(owners != np.repeat(owners[firsts], lengths), firsts), lengths)
-    return is_shared, order[firsts]
+    by_key = np.argsort(keys)
+    firsts, lengths = runs(keys[by_key])
+    proves_sharing = (owners[by_key] != np.repeat(owners[by_key[firsts]], lengths)) | (weights[by_key] > 1)
+    shared = by_key[np.repeat(np.logical_or.reduceat(proves_sharing, firsts), lengths)]
+    return shared[np.lexsort([records[name][shared] for name in reversed(records.dtype.names)])]
+
+
+def _survivors(records: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """One bucket's shared records with the facts about their keys, followed by its strays without them."""
+    key, *others = names = records.dtype.names
+    is_stray = weights == _STRAY
+    strays, records, weights = np.unique(records[is_stray]), records[~is_stray], weights[~is_stray]
+    shared = _shared_in_order(records, weights)
+    distinct, _ = runs(*(records[name][shared] for name in names))
+    records, weights = records[shared[distinct]], np.maximum.reduceat(weights[shared], distinct)
+
+    firsts, lengths = runs(records[key])
+    n_records = np.add.reduceat(weights, firsts, dtype=np.int64)
+    facts = {f"source_{name}": np.repeat(records[name][firsts], lengths) for name in others}
+    facts["n_records"] = np.repeat(n_records, lengths)
+    facts["leads_strays"] = np.repeat(n_records > lengths, lengths) & opens_run(records[key])
+    fields = {name: np.concatenate([records[name], strays[name]]) for name in names}
+    return pa.table(fields | {name: np.pad(values, (0, len(strays))) for name, values in facts.items()})
