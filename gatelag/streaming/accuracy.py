@@ -55,8 +55,8 @@ class AccuracyMonitor:
     def _revise(self, days: set[int], batch_id: int) -> None:
         scores = self._scorer.table.read(days)
         landings = complete_cases(self._arrivals.current(scores).where(F.col("outcome") == LANDED), ["arr_delay"])
-        verdict = F.col("probability").alias("score"), delay_label(F.col("arr_del15")).alias("label")
-        judged = materialize(scores.where("is_scored").join(landings, "leg_id").select(*_DAY, *verdict))
+        outcome = F.col("probability").alias("score"), delay_label(F.col("arr_del15")).alias("label")
+        judged = materialize(scores.where("is_scored").join(landings, "leg_id").select(*_DAY, *outcome))
         bins = materialize(calibration_bins(judged, _DAY))
         self.bins.replace(bins, days, batch_id)
 
