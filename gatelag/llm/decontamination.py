@@ -23,7 +23,7 @@ from gatelag.llm.arrays import as_lists, covered, owners_of, ranges, runs
 from gatelag.llm.documents import KEY, KEY_FIELDS, keyed, without
 from gatelag.llm.running_sums import running_sums
 from gatelag.llm.suffix_array import SuffixArray
-from gatelag.llm.words import NOT_ALPHANUMERIC, Words, text_blocks
+from gatelag.llm.words import NOT_ALPHANUMERIC, Words, prefer_small_batches, text_blocks
 from gatelag.workspace import materialize
 
 _END_OF_DOCUMENT, _UNKNOWN_WORD, _FIRST_WORD = range(3)
@@ -177,6 +177,7 @@ def _search(
         block.unpersist()
         return reports
 
+    prefer_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     blocks = _benchmark_blocks(benchmark, settings.benchmark_block_bytes)
     return reduce(DataFrame.union, [one_pass(context.broadcast(block)) for block in blocks])

@@ -17,7 +17,7 @@ from gatelag.llm.components import connected_components
 from gatelag.llm.documents import KEY, KEY_FIELDS, attach, elect_keepers, keyed, only_keepers
 from gatelag.llm.islands import find_islands
 from gatelag.llm.metric_join import JoinLayout, join_regions
-from gatelag.llm.words import shingle_sets, text_blocks
+from gatelag.llm.words import prefer_small_batches, shingle_sets, text_blocks
 from gatelag.workspace import materialize
 
 _SET_DIGEST = ["set_hash", "set_check"]
@@ -42,6 +42,7 @@ def find_near_duplicates(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
 
+    prefer_small_batches(documents.sparkSession)
     rows = materialize(_set_digests(keyed(documents), width).withColumn("row_no", F.monotonically_increasing_id()))
     stand_in = [F.min_by(name, "row_no").alias(name) for name in KEY]
     by_set = rows.where(F.col("n_shingles") > 0).groupBy(_SET_DIGEST)

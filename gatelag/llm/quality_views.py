@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelag.llm.arrays import as_binaries, opens_run, owners_of, scramble
 from gatelag.llm.documents import KEY, KEY_FIELDS, keyed
-from gatelag.llm.words import Words, text_blocks
+from gatelag.llm.words import Words, prefer_small_batches, text_blocks
 
 CONTENT, METADATA = "content", "metadata"
 VIEWS = (CONTENT, METADATA)
@@ -47,6 +47,7 @@ def page_views(documents: DataFrame) -> DataFrame:
                 columns[view] = as_binaries(vectors.astype(np.float16), np.arange(len(block) + 1) * vectors.shape[1])
             yield pa.record_batch(columns)
 
+    prefer_small_batches(documents.sparkSession)
     slots = [F.pmod(F.xxhash64(name), F.lit(_CATALOGUE_SLOTS)).alias(name) for name in _CATALOGUE_COLUMNS]
     declared_length = F.greatest(F.col("n_chars").cast("long"), F.lit(0)).alias("n_chars")
     schema = f"{KEY_FIELDS}, has_words boolean, {CONTENT} binary, {METADATA} binary"

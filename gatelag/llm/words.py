@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from gatelag.llm.arrays import GOLDEN_GAMMA, list_sums, offsets_of, opens_run, owners_of, ranges, runs, scramble
 
@@ -20,6 +21,16 @@ NOT_ALPHANUMERIC = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _LOW_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], dtype=np.uint64)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few blocks at a time, unless the session has chosen a size.
+
+    A task holds several copies of its batch outside the executor's heap, and by default one may have 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(6 * BLOCK_BYTES))
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into blocks of about ``n_bytes`` of ``text``, which bounds a task's memory."""
     for batch in batches:
