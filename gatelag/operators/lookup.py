@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelag.functions.missing import all_of, column
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -19,7 +19,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     The mark passes on to tables derived from the result, so derive none that is larger.
     """
-    lookup = materialize(lookup)
+    lookup = materialize_packed(lookup)
     row_bytes = F.lit(8 * (len(lookup.columns) + 1))
     for name, data_type in lookup.dtypes:
         if data_type in ("string", "binary"):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelag.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BYTES_PER_TASK = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +40,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_packed(df: DataFrame) -> DataFrame:
+    """``materialize`` for a result that may be far smaller than its input, and whose partitions carry no meaning.
+
+    A checkpoint is read with a task per partition, however empty. This one's partitions are packed into tasks by their
+    stored size, as the files of a table are.
+    """
+    spark, stored = df.sparkSession, materialize(df)
+    checkpoint, n_cores = stored._jdf.queryExecution().logical().rdd(), spark.sparkContext.defaultParallelism
+    if checkpoint.getNumPartitions() <= n_cores:
+        return stored
+    file_system, location = files.locate(spark, checkpoint.getCheckpointFile().get())
+    return stored.coalesce(max(n_cores, file_system.getContentSummary(location).getLength() // BYTES_PER_TASK))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A folder for the files of one block. It is made here under a new name, and removed when the block ends."""
