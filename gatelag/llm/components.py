@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,18 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = map(F.col, links.columns)
     edges = links.where(first != second).select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize_packed(edges.distinct())
         sightings = edges.union(edges.select("root", "node"))
-        nodes = materialize(sightings.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
-        followers = nodes.where(F.col("lowest") < F.col("node"))
+        nodes = sightings.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
+        followers = materialize_packed(nodes.where(F.col("lowest") < F.col("node")))
         if not followers.where(F.col("degree") > 1).count():
             return edges
 
         # Large star: the larger end of each edge moves to the lowest neighbour of the smaller end.
         lowest_of_root = followers.select(F.col("node").alias("root"), "lowest")
         moved = edges.join(lowest_of_root, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
-        moved = materialize(moved)
+        moved = materialize_packed(moved)
         # Small star: each node, and all that it hangs on, move to the lowest of these.
-        lowest = materialize(moved.groupBy("node").agg(F.min("root").alias("lowest")))
+        lowest = materialize_packed(moved.groupBy("node").agg(F.min("root").alias("lowest")))
         others = moved.join(lowest, "node").where(F.col("root") != F.col("lowest")).select("root", "lowest")
         edges = lowest.union(others).toDF("node", "root")

@@ -24,7 +24,7 @@ from gatelag.llm.documents import KEY, KEY_FIELDS, keyed, without
 from gatelag.llm.running_sums import running_sums
 from gatelag.llm.suffix_array import SuffixArray
 from gatelag.llm.words import NOT_ALPHANUMERIC, Words, prefer_small_batches, text_blocks
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 _END_OF_DOCUMENT, _UNKNOWN_WORD, _FIRST_WORD = range(3)
 
@@ -173,7 +173,7 @@ def _search(
             for shard in text_blocks(batches, settings.shard_bytes):
                 yield report(_Shard(shard, item_ids, items))
 
-        reports = materialize(keyed(documents).mapInArrow(search, schema))
+        reports = materialize_packed(keyed(documents).mapInArrow(search, schema))
         block.unpersist()
         return reports
 
@@ -187,7 +187,7 @@ def _benchmark_blocks(benchmark: DataFrame, n_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, one block at a time. A block exceeds ``n_bytes`` by less than one item."""
     items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     sized = running_sums(items.withColumn("n_bytes", F.octet_length("text") + 16), [], ["item_id", "text"], ["n_bytes"])
-    numbered = materialize(sized.withColumn("block", F.floor(F.col("n_bytes_before") / n_bytes)))
+    numbered = materialize_packed(sized.withColumn("block", F.floor(F.col("n_bytes_before") / n_bytes)))
     numbers = sorted(row.block for row in numbered.select("block").distinct().collect())
     for number in numbers or [0]:
         yield numbered.where(F.col("block") == number).select("item_id", "text").toArrow()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatelag.functions.missing import all_of, column
 from gatelag.operators.lookup import broadcast_if_small, join_groups
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 KEY = ("doc_id", "text_hash")
 KEY_FIELDS = "doc_id long, text_hash long"
@@ -49,7 +49,7 @@ def elect_keepers(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
     A null id loses against any other. Among rows with the smallest id, the smallest text hash wins.
     """
-    rows = materialize(rows.withColumn("ballot", F.monotonically_increasing_id()))
+    rows = materialize_packed(rows.withColumn("ballot", F.monotonically_increasing_id()))
     precedence = F.struct(F.col("doc_id").isNull(), *KEY)
     groups = rows.groupBy(*group).agg(
         F.min("doc_id").alias("keep_id"),
@@ -57,7 +57,7 @@ def elect_keepers(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         F.min_by("ballot", precedence).alias("winner"),
     )
     # Stored, so that both sides of the join start with a shuffle, which adaptive execution can split for a hot group.
-    contested = materialize(groups.where(F.col("group_size") > 1))
+    contested = materialize_packed(groups.where(F.col("group_size") > 1))
     outcome = {
         "keep_id": F.coalesce("keep_id", "doc_id"),
         "group_size": F.coalesce("group_size", F.lit(1)),
@@ -69,7 +69,7 @@ def elect_keepers(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def only_keepers(documents: DataFrame, elected: DataFrame) -> DataFrame:
     """The documents, with all their columns, that ``elect_keepers`` kept. A repeated row stays once."""
     outcomes = elected.groupBy(*KEY).agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
-    losers = materialize(outcomes.where(~F.col("all_kept")))
+    losers = materialize_packed(outcomes.where(~F.col("all_kept")))
     undisputed = attach(documents, losers.select(*KEY), "left_anti")
     repeated = attach(documents, losers.where("one_kept").select(*KEY), "left_semi")
     return undisputed.union(one_row_per(repeated, "doc_id", "text"))

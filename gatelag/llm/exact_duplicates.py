@@ -21,7 +21,7 @@ from gatelag.llm.fuse_filter import FuseFilter
 from gatelag.llm.words import WHITE_SPACE
 from gatelag.operators.lookup import broadcast_if_small
 from gatelag.session import shuffle_partitions
-from gatelag.workspace import materialize, scratch_folder
+from gatelag.workspace import materialize_packed, scratch_folder
 
 DIGESTS_PER_TASK = 1_000_000
 
@@ -98,12 +98,12 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     ``seen_before`` says that a snapshot holds the same text. ``first_id`` is the smallest id of that text in the
     snapshots, or else in the batch. Only texts whose digest passes a filter or repeats in the batch are compared.
     """
-    counts = materialize(batch.groupBy("digest").agg(F.count("*").alias("n_rows")))
-    positives = [materialize(screen(counts, snapshot)) for snapshot in snapshots]
+    counts = materialize_packed(batch.groupBy("digest").agg(F.count("*").alias("n_rows")))
+    positives = [materialize_packed(screen(counts, snapshot)) for snapshot in snapshots]
     repeated = counts.where(F.col("n_rows") > 1).select("digest")
     suspects = broadcast_if_small(reduce(DataFrame.union, positives, repeated), MAX_BROADCAST_BYTES)
 
-    compared = materialize(batch.join(suspects, "digest", "left_semi"))
+    compared = materialize_packed(batch.join(suspects, "digest", "left_semi"))
     buckets = [
         snapshot.entries.join(broadcast_if_small(digests, MAX_BROADCAST_BYTES), "digest", "left_semi")
         for snapshot, digests in zip(snapshots, positives)
@@ -117,7 +117,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
         return rows.select(*KEY, "text_sha256", seen.alias("seen_before"), first.alias("first_id"))
 
     # Stored, so that both sides of the join start with a shuffle, which adaptive execution can split for a hot text.
-    copies = verdicts(compared.join(materialize(groups), ["digest", "text"]), seen_before, first_id)
+    copies = verdicts(compared.join(materialize_packed(groups), ["digest", "text"]), seen_before, first_id)
     return copies.union(verdicts(batch.join(suspects, "digest", "left_anti"), F.lit(False), F.col("doc_id")))
 
 

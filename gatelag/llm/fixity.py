@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelag.llm.warc import index_archives
 from gatelag.operators.lookup import broadcast_if_small
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 
 @dataclass(frozen=True)
@@ -41,13 +41,13 @@ def merkle_levels(records: DataFrame, shape: TreeShape = TreeShape()) -> list[Da
 
     ``records`` are those of ``index_archives`` with a ``replica`` name. A node gathers a bounded number of children.
     """
-    levels = [materialize(records.withColumnRenamed("offset", "node"))]
+    levels = [materialize_packed(records.withColumnRenamed("offset", "node"))]
     children = F.sort_array(F.collect_list(F.struct("node", "digest")))
     entries = F.transform(children, lambda child: F.concat_ws(":", child["node"], F.hex(child["digest"])))
     for level in range(shape.n_levels):
         parents = levels[-1].groupBy("replica", "archive", shape.parent(level).alias("parent"))
         digest = F.unhex(F.sha2(F.concat(F.lit(f"{level}/"), F.array_join(entries, ",")), 256))
-        levels.append(materialize(parents.agg(digest.alias("digest")).withColumnRenamed("parent", "node")))
+        levels.append(materialize_packed(parents.agg(digest.alias("digest")).withColumnRenamed("parent", "node")))
     return levels
 
 
@@ -73,11 +73,11 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str], shape: Tree
     names = list(replicas)
     indexes = [index_archives(spark, folder).withColumn("replica", F.lit(name)) for name, folder in replicas.items()]
     levels = merkle_levels(reduce(DataFrame.union, indexes), shape)
-    faults = materialize(_name_faults(_dissenters(suspect_records(levels, len(names), shape), names)))
+    faults = materialize_packed(_name_faults(_dissenters(suspect_records(levels, len(names), shape), names)))
 
     roots = levels[-1].select("archive", "replica", F.lower(F.hex("digest")).alias("root_sha256"))
     copies = roots.select("archive").distinct().withColumn("replica", F.explode(F.lit(names)))
-    copies = materialize(copies.join(roots, ["archive", "replica"], "left"))
+    copies = materialize_packed(copies.join(roots, ["archive", "replica"], "left"))
     return copies.join(faults, ["archive", "replica"], "left").fillna({"problem": "intact"})
 
 
@@ -98,7 +98,7 @@ def _dissenters(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _name_faults(dissenters: DataFrame) -> DataFrame:
     """Tell records that are damaged from those that are whole but stand at another offset."""
-    dissenters = materialize(dissenters.selectExpr("*", "expected.digest AS lost", "found.digest AS gained"))
+    dissenters = materialize_packed(dissenters.selectExpr("*", "expected.digest AS lost", "found.digest AS gained"))
     copy = ["archive", "replica"]
     gains = dissenters.select(*copy, F.col("gained").alias("lost"), F.lit(True).alias("turned_up")).distinct()
     losses = dissenters.select(*copy, F.col("lost").alias("gained"), F.lit(True).alias("is_known")).distinct()

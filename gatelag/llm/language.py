@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatelag.llm.arrays import offsets_of, opens_run, owners_of, runs, scramble
 from gatelag.llm.words import text_blocks
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 UNDETERMINED = "und"
 GRAM_LETTERS = 3
@@ -53,7 +53,7 @@ def learn_profiles(examples: DataFrame, dimensions: int = 2048) -> LanguageProfi
 
     labelled = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     partial_sums = labelled.mapInArrow(sum_by_language, "lang string, dimension long, total long")
-    totals = materialize(partial_sums.groupBy("lang", "dimension").agg(F.sum("total").alias("total")))
+    totals = materialize_packed(partial_sums.groupBy("lang", "dimension").agg(F.sum("total").alias("total")))
     n_languages = totals.select("lang").distinct().count()
     if 4 * n_languages * dimensions > MAX_MODEL_BYTES:
         raise ValueError(f"lang has {n_languages} different values; it does not look like a column of languages")

@@ -26,7 +26,7 @@ from gatelag.llm import jaccard
 from gatelag.llm.arrays import as_hash_lists
 from gatelag.llm.documents import MAX_BROADCAST_BYTES
 from gatelag.operators.lookup import broadcast_if_small
-from gatelag.workspace import materialize, staged
+from gatelag.workspace import materialize_packed, staged
 
 _UNDIVIDED = -1
 _ROUNDING_MARGIN = 1e-9
@@ -64,7 +64,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, layout: JoinLayout = Join
             seats = visits.select("*", F.inline("visits")).drop("visits")
             cells = broadcast_if_small(_plan_cells(seats, level, layout), MAX_BROADCAST_BYTES)
             seated = seats.join(cells, ["region", "cell"]).withColumn("region", F.col("subregion"))
-            reports.append(materialize(_join_final(seated.where(~F.col("is_open")), threshold, layout)))
+            reports.append(materialize_packed(_join_final(seated.where(~F.col("is_open")), threshold, layout)))
             if not cells.where("is_open").count():
                 return reduce(DataFrame.union, reports)
             members = seated.where("is_open").select(members.columns)

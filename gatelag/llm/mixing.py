@@ -15,7 +15,7 @@ from gatelag.llm.documents import KEY, attach, keyed, one_row_per
 from gatelag.llm.running_sums import running_sums
 from gatelag.llm.words import WHITE_SPACE
 from gatelag.operators.lookup import broadcast_if_small, join_groups
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     """Per row: its key, ``source``, ``size`` in words (0 for a null text) and a unique ``row_no``. Read once."""
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
     sized = keyed(documents, F.col("source").cast("string")).select(*KEY, "source", size.alias("size"))
-    return materialize(sized.withColumn("row_no", F.monotonically_increasing_id()))
+    return materialize_packed(sized.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -65,7 +65,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoc
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     one_each = usable.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     sources = join_groups(totals, one_each, ["source"], "left").fillna({"weight": 0.0})
-    sources = materialize(sources.withColumn("capacity", F.col("source_size") * max_epochs))
+    sources = materialize_packed(sources.withColumn("capacity", F.col("source_size") * max_epochs))
 
     weighted = sources.where(F.col("weight") > 0)
     total_weight = weighted.agg(F.sum("weight")).first()[0] or 0.0
@@ -113,6 +113,6 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     Rows with the same id, text and source are interchangeable, and one of them stands for all.
     """
     appearances = mix.stream.selectExpr(*KEY, "source", "epoch AS mix_epoch", "position AS mix_position")
-    repeats = materialize(mix.rows.groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY))
+    repeats = materialize_packed(mix.rows.groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY))
     stand_ins = one_row_per(attach(documents, repeats, "left_semi"), "doc_id", "text", "source")
     return attach(attach(documents, repeats, "left_anti").union(stand_ins), appearances, also_by=["source"])

@@ -18,7 +18,7 @@ from gatelag.llm.documents import KEY, KEY_FIELDS, attach, elect_keepers, keyed,
 from gatelag.llm.islands import find_islands
 from gatelag.llm.metric_join import JoinLayout, join_regions
 from gatelag.llm.words import prefer_small_batches, shingle_sets, text_blocks
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 _SET_DIGEST = ["set_hash", "set_check"]
 
@@ -43,10 +43,11 @@ def find_near_duplicates(
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
 
     prefer_small_batches(documents.sparkSession)
-    rows = materialize(_set_digests(keyed(documents), width).withColumn("row_no", F.monotonically_increasing_id()))
+    digests = _set_digests(keyed(documents), width)
+    rows = materialize_packed(digests.withColumn("row_no", F.monotonically_increasing_id()))
     stand_in = [F.min_by(name, "row_no").alias(name) for name in KEY]
     by_set = rows.where(F.col("n_shingles") > 0).groupBy(_SET_DIGEST)
-    sets = materialize(by_set.agg(F.min("row_no").alias("node"), F.count("*").alias("weight"), *stand_in))
+    sets = materialize_packed(by_set.agg(F.min("row_no").alias("node"), F.count("*").alias("weight"), *stand_in))
 
     n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     islands = find_islands(keyed(documents).select("text"), width, exact_threshold, n_shingles)
@@ -61,7 +62,7 @@ def find_near_duplicates(
         F.coalesce("root", "node").alias("component"),
         (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
     )
-    grouped = rows.join(materialize(outcomes.where(F.col("n_links") > 0)), _SET_DIGEST, "left").select(
+    grouped = rows.join(materialize_packed(outcomes.where(F.col("n_links") > 0)), _SET_DIGEST, "left").select(
         *KEY,
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

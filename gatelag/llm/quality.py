@@ -21,7 +21,7 @@ from gatelag.llm.documents import KEY, KEY_FIELDS, one_row_per, without
 from gatelag.llm.logistic import Logistic, sigmoid
 from gatelag.llm.quality_views import VIEWS, as_matrix, page_views
 from gatelag.operators.lookup import join_groups
-from gatelag.workspace import materialize, staged
+from gatelag.workspace import materialize_packed, staged
 
 _N_FOLDS = 3
 _VIEW_PENALTY, _CALIBRATION_PENALTY = 0.01, 0.1
@@ -64,7 +64,7 @@ def score_quality(
     page with words scores 0.5. Ids may be null or repeat, and an empty table gives no rows.
     """
     with staged(page_views(documents), "page-views") as pages:
-        scores = materialize(apply_model(pages, co_train(pages, labels, settings)))
+        scores = materialize_packed(apply_model(pages, co_train(pages, labels, settings)))
     return scores.withColumn("kept", F.col("score") >= settings.keep_from)
 
 
@@ -79,7 +79,7 @@ def co_train(pages: DataFrame, labels: DataFrame, settings: CoTrainingSettings)
     """The model of stored ``page_views``; none if no page with words has a label."""
     pages = pages.where("has_words")
     votes = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("vote"))
-    truth = materialize(votes.where(F.col("vote") != 0.5).select("doc_id", (F.col("vote") > 0.5).alias("label")))
+    truth = materialize_packed(votes.where(F.col("vote") != 0.5).select("doc_id", (F.col("vote") > 0.5).alias("label")))
     drawn = pages.select(*KEY).join(truth, "doc_id").distinct().orderBy(F.xxhash64(*KEY), *KEY)
     labelled = _fetch(pages, drawn.limit(settings.max_labelled).withColumn("teacher", F.lit("")))
     if not labelled.num_rows:
@@ -87,7 +87,7 @@ def co_train(pages: DataFrame, labels: DataFrame, settings: CoTrainingSettings)
 
     model = _fit(labelled, labelled.slice(0, 0))
     for exchange in range(1, settings.exchanges + 1):
-        unlabelled = materialize(apply_model(pages, model).join(truth, "doc_id", "left_anti"))
+        unlabelled = materialize_packed(apply_model(pages, model).join(truth, "doc_id", "left_anti"))
         verdicts = [
             _surest(unlabelled, view, label, exchange * settings.pseudo_labels, settings.min_confidence)
             for view in VIEWS

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 
 def running_sums(
@@ -17,7 +17,7 @@ def running_sums(
     that every later step and retry sees the same ranges. Each range then gets what came before it as an extra first
     row, worked out from one subtotal per group and range.
     """
-    ranged = materialize(df.repartitionByRange(*group, *order).withColumn("sort_range", F.spark_partition_id()))
+    ranged = materialize_packed(df.repartitionByRange(*group, *order).withColumn("sort_range", F.spark_partition_id()))
     subtotals = ranged.groupBy(*group, "sort_range").agg(*[F.sum(name).alias(name) for name in amounts])
     earlier_ranges = Window.partitionBy(*group).orderBy("sort_range").rowsBetween(Window.unboundedPreceding, -1)
     carries = subtotals.withColumns({name: F.sum(name).over(earlier_ranges) for name in amounts})

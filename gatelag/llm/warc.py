@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelag.sources import files
-from gatelag.workspace import materialize
+from gatelag.workspace import materialize_packed
 
 _LINE_END = "\r\n"
 _RECORD_END = "\r\n\r\n"
@@ -58,7 +58,7 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     file_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     header = F.make_valid_utf8(F.substring_index("value", _RECORD_END, 1))
     pieces = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=_RECORD_START, recursiveFileLookup=True)
-    hashed = materialize(
+    hashed = materialize_packed(
         pieces.select(
             F.regexp_replace(F.substr(file_path, F.lit(len(folder_path) + 2)), _WRITE_ID, "").alias("archive"),
             F.col("_metadata.file_block_start").alias("split"),
