@@ -24,6 +24,7 @@ from gatelag.llm.documents import KEY, KEY_FIELDS, keyed, without
 from gatelag.llm.running_sums import running_sums
 from gatelag.llm.suffix_array import SuffixArray
 from gatelag.llm.words import NOT_ALPHANUMERIC, Words, prefer_small_batches, text_blocks
+from gatelag.operators.lookup import join_groups
 from gatelag.workspace import materialize_packed
 
 _END_OF_DOCUMENT, _UNKNOWN_WORD, _FIRST_WORD = range(3)
@@ -114,31 +115,31 @@ class _Shard:
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """Per document: where windows of the ``benchmark`` (``item_id``, ``text``) occur in its whole text.
+    """Per row: where windows of the ``benchmark`` (``item_id``, ``text``) occur in its whole text.
 
     Columns: ``doc_id``, ``text_hash``, ``n_words``, the merged word ``spans`` (start, exclusive end) inside any
     occurrence, their number of words ``n_hit``, and the sorted, distinct ``item_ids`` of the windows.
 
     A null or empty text, of a document or an item, has no words. Items that share an id count as one; an item
-    with a null id hits but is not listed. Rows with the same id and text are one document and get one row, and
-    a null ``doc_id`` is an id like any other. Without items nothing is hit; without documents there are no rows.
+    with a null id hits but is not listed. Repeated rows each get the same findings, and a null ``doc_id`` is an id
+    like any other. Without items nothing is hit; without documents there are no rows.
     """
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"{KEY_FIELDS}, n_words long, spans array<struct<start: long, end: long>>, item_ids array<{id_type}>"
-    by_block = _search(documents, benchmark, settings, lambda shard: shard.document_hits(settings.window_words), schema)
-    merged = by_block.groupBy(*KEY, "n_words").agg(
-        _merge_spans(F.array_sort(F.flatten(F.collect_set("spans")))).alias("spans"),
-        F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("item_ids"))))).alias("item_ids"),
-    )
+    by_block = _findings_by_block(documents, benchmark, settings)
+    spans = _merge_spans(F.array_sort(F.flatten(F.collect_set("spans"))))
+    item_ids = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("item_ids")))))
+    merged = _only_hits(by_block).groupBy(*KEY).agg(spans.alias("spans"), item_ids.alias("item_ids"))
+    # Stored, so that both sides of the join start with a shuffle, which adaptive execution can split for a hot row.
+    rows = join_groups(by_block[0].select(*KEY, "n_words"), materialize_packed(merged), KEY, "left")
+    filled = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return merged.withColumn("n_hit", n_hit)
+    return filled.withColumn("n_hit", n_hit)
 
 
 def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing; null texts and repeats stay."""
-    return without(documents, find_contamination(documents, benchmark, settings).where(F.col("n_hit") > 0))
+    return without(documents, _only_hits(_findings_by_block(documents, benchmark, settings)))
 
 
 def longest_matches(
@@ -151,19 +152,30 @@ def longest_matches(
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, match_words long, item_start long, doc_id long, doc_start long"
-    by_shard = _search(documents, benchmark, settings, _Shard.item_matches, schema)
+    by_shard = reduce(DataFrame.union, _search(documents, benchmark, settings, _Shard.item_matches, schema))
     match = F.struct("match_words", "item_start", "doc_id", "doc_start")
     precedence = F.struct(-F.col("match_words"), "item_start", F.col("doc_id").isNull(), "doc_id", "doc_start")
     return by_shard.groupBy("item_id").agg(F.min_by(match, precedence).alias("match")).select("item_id", "match.*")
 
 
+def _findings_by_block(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings) -> list[DataFrame]:
+    """For each block of the benchmark, the ``document_hits`` of every row."""
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"{KEY_FIELDS}, n_words long, spans array<struct<start: long, end: long>>, item_ids array<{id_type}>"
+    return _search(documents, benchmark, settings, lambda shard: shard.document_hits(settings.window_words), schema)
+
+
+def _only_hits(by_block: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, by_block).where(F.size("spans") > 0)
+
+
 def _search(
     documents: DataFrame,
     benchmark: DataFrame,
     settings: SearchSettings,
     report: Callable[[_Shard], pa.RecordBatch],
     schema: str,
-) -> DataFrame:
+) -> list[DataFrame]:
     """The reports of every shard on every block of the benchmark: one stored pass over the corpus per block."""
 
     def one_pass(block: Broadcast) -> DataFrame:
@@ -180,7 +192,7 @@ def _search(
     prefer_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     blocks = _benchmark_blocks(benchmark, settings.benchmark_block_bytes)
-    return reduce(DataFrame.union, [one_pass(context.broadcast(block)) for block in blocks])
+    return [one_pass(context.broadcast(block)) for block in blocks]
 
 
 def _benchmark_blocks(benchmark: DataFrame, n_bytes: int) -> Iterator[pa.Table]:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gatelag.llm.decontamination import SearchSettings, find_contamination, longest_matches
+from gatelag.llm.decontamination import SearchSettings, find_contamination, longest_matches, remove_contaminated
 from gatelag.llm.suffix_array import SuffixArray
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -53,7 +53,7 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, layout):
     benchmark = with_clashing_columns(table(spark, [*items, items[3], (30, items[4][1])], ITEM_FIELDS))
     corpus = with_clashing_columns(documents(spark, [*texts.items(), (3, texts[3])]))
     result = find_contamination(corpus, benchmark, layout)
-    assert result.count() == len(texts)
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in [*texts, 3]])
     assert findings(result) == brute_force.contamination(texts, [*items, (30, items[4][1])], width=4)
 
 
@@ -67,6 +67,16 @@ def test_ten_words_hit_but_not_nine_nor_ten_across_two_documents(spark):
     assert_same_rows(longest_matches(corpus, benchmark), [(7, 10, 5, 1, 200_000), (8, 20_000, 0, 4, 0)])
 
 
+def test_repeated_rows_and_ids_are_each_judged_by_their_own_text(spark):
+    leaking, clean = [(1, "x a b c d")] * 3 + [(None, "c d")], [(1, "a x b"), (2, None), (2, None), (None, "d c")]
+    corpus = documents(spark, leaking + clean)
+    benchmark = table(spark, [(7, "a b c"), (8, "c d")], ITEM_FIELDS)
+    item_by_item = SearchSettings(benchmark_block_bytes=1)
+    found = find_contamination(corpus, benchmark, item_by_item).selectExpr("doc_id", "n_hit", "size(item_ids) n_items")
+    assert_same_rows(found, [(1, 4, 2)] * 3 + [(None, 2, 1)] + [(doc_id, 0, 0) for doc_id, _ in clean])
+    assert_same_rows(remove_contaminated(corpus, benchmark, item_by_item).select("doc_id", "text"), clean)
+
+
 def test_a_tie_for_the_longest_match_goes_to_the_smallest_id(spark):
     corpus = documents(spark, [(None, "b c"), (9, "b c"), (4, "x b c b c"), (6, "b c"), (1, "c"), (2, None)])
     assert_same_rows(longest_matches(corpus, table(spark, [(1, "a b c"), (2, "z")], ITEM_FIELDS)), [(1, 2, 1, 4, 1)])
