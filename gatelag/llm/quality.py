@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelag.llm.documents import KEY, KEY_FIELDS, one_row_per, without
+from gatelag.llm.documents import KEY, KEY_FIELDS, MAX_BROADCAST_BYTES, one_row_per, without
 from gatelag.llm.logistic import Logistic, sigmoid
 from gatelag.llm.quality_views import VIEWS, as_matrix, page_views
-from gatelag.operators.lookup import join_groups
+from gatelag.operators.lookup import broadcast_if_small, join_groups
 from gatelag.workspace import materialize_packed, staged
 
 _N_FOLDS = 3
@@ -79,7 +79,8 @@ def co_train(pages: DataFrame, labels: DataFrame, settings: CoTrainingSettings)
     """The model of stored ``page_views``; none if no page with words has a label."""
     pages = pages.where("has_words")
     votes = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("quality").alias("vote"))
-    truth = materialize_packed(votes.where(F.col("vote") != 0.5).select("doc_id", (F.col("vote") > 0.5).alias("label")))
+    decided = votes.where(F.col("vote") != 0.5).select("doc_id", (F.col("vote") > 0.5).alias("label"))
+    truth = broadcast_if_small(decided, MAX_BROADCAST_BYTES)
     drawn = pages.select(*KEY).join(truth, "doc_id").distinct().orderBy(F.xxhash64(*KEY), *KEY)
     labelled = _fetch(pages, drawn.limit(settings.max_labelled).withColumn("teacher", F.lit("")))
     if not labelled.num_rows:
