@@ -14,9 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatelag.llm.running_sums import running_sums
+from gatelag.operators.lookup import broadcast_if_small, join_groups
+from gatelag.workspace import materialize
+
 OPEN_BLOCK, OPEN_TEXT, CLOSE_BLOCK = "<turn>", "<text>", "</turn>\n"
 TURNS_PER_SEGMENT = 256
 
+_TURN_RANGE = ("conv_id", "turn_range")
+_SEGMENT = (*_TURN_RANGE, "part")
 _REST_OF_MARKER = r"(?=\\*+(?:turn|text|/turn)>)"
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -35,9 +41,9 @@ def unescape(text: Column) -> Column:
 def format_segments(
     turns: DataFrame, loss_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """The transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in slices of bounded turn numbers.
+    """The transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in slices of bounded size.
 
-    One row per conversation and range of ``turns_per_segment`` turn numbers: ``conv_id``, ``segment_no`` from 1,
+    One row per run of at most ``turns_per_segment`` turns of a conversation: ``conv_id``, ``segment_no`` from 1,
     ``n_segments``, the slice ``formatted``, and ``loss_spans``, the code points (start, exclusive end) of the slice
     that hold texts of ``loss_role``. The slices in order make up the transcript, wherever they were cut.
 
@@ -46,13 +52,14 @@ def format_segments(
     """
     number = F.col("turn").cast("long")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.floor(number / turns_per_segment).alias("segment"), number, role, text)
+    rows = turns.select("conv_id", F.floor(number / turns_per_segment).alias("turn_range"), number, role, text)
+    rows = _split_crowded_ranges(rows, turns_per_segment)
 
     # What a segment must know about its neighbours joins its turns as one more row, so the texts shuffle only once.
     segments = (
-        rows.select("conv_id", "segment", F.struct("turn", "role", "text").alias("turn"))
+        rows.select(*_SEGMENT, F.struct("turn", "role", "text").alias("turn"))
         .unionByName(_segment_contexts(rows), allowMissingColumns=True)
-        .groupBy("conv_id", "segment")
+        .groupBy(*_SEGMENT)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("context").alias("context"))
         .select("conv_id", "context.*", _merge_adjacent(F.col("turns")).alias("blocks"))
     )
@@ -115,17 +122,35 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return _let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
 
+def _split_crowded_ranges(rows: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Add each turn's ``part`` of its range of numbers, such that no part has more than ``turns_per_segment`` turns.
+
+    Equal or null numbers can crowd any number of turns into one range. Those are ranked across the cluster.
+    """
+    crowded = rows.groupBy(*_TURN_RANGE).count().where(F.col("count") > turns_per_segment)
+    in_one_part = rows.withColumn("part", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return in_one_part
+    counted = join_groups(in_one_part, broadcast_if_small(crowded), _TURN_RANGE, "left")
+    is_crowded = F.col("count").isNotNull()
+    # The row number lets the sort spread even copies of one row. It is stored, so that a retry sees the same one.
+    numbered = counted.where(is_crowded).withColumns({"row_no": F.monotonically_increasing_id(), "turns": F.lit(1)})
+    ranked = running_sums(materialize(numbered), _TURN_RANGE, ["turn", "role", "text", "row_no"], ["turns"])
+    parted = ranked.withColumn("part", F.floor(F.col("turns_before") / turns_per_segment))
+    return counted.where(~is_crowded).select(in_one_part.columns).union(parted.select(in_one_part.columns))
+
+
 def _segment_contexts(rows: DataFrame) -> DataFrame:
     """Per segment: its place in the conversation, and the role whose block the segment before it left open."""
-    ends = rows.groupBy("conv_id", "segment").agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
+    ends = rows.groupBy(*_SEGMENT).agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
     conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("segment"))
+    in_order = conversation.orderBy(F.asc_nulls_last("turn_range"), "part")
     context = F.struct(
         F.row_number().over(in_order).alias("segment_no"),
         F.count("*").over(conversation).alias("n_segments"),
         F.lag("last_role").over(in_order).alias("open_role"),
     )
-    return ends.select("conv_id", "segment", context.alias("context"))
+    return ends.select(*_SEGMENT, context.alias("context"))
 
 
 def _merge_adjacent(turns: Column) -> Column:

@@ -57,6 +57,17 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments(spark):
     assert transcript_digests(turns).select("n_turns", "loss_chars").collect() == [(20_000, 13_333)]
 
 
+def test_turns_with_equal_or_null_numbers_are_formatted_in_bounded_segments(spark):
+    turns = [(7, None if n % 2 else 5, "assistant", "copy" if n % 3 else str(n)) for n in range(30_000)]
+    turns += [(7, 4, "user", "before"), (7, 5, "user", "among"), (7, 900, "user", "after"), (8, 0, "user", "apart")]
+    segments = chat.format_segments(table(spark, turns, TURN_FIELDS)).where("conv_id = 7").collect()
+    assert max(row.formatted.count(chat.OPEN_TEXT) for row in segments) == chat.TURNS_PER_SEGMENT
+
+    transcript = "".join(row.formatted for row in sorted(segments, key=lambda row: row.segment_no))
+    read_back = table(spark, [(transcript,)], "formatted string").select(chat.read_turns(F.col("formatted")))
+    assert read_back.first()[0] == brute_force.conversations(turns)[7]
+
+
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_formatting_needs_no_python_and_takes_an_empty_table(spark, n_rows):
     digests = transcript_digests(spark.range(n_rows).selectExpr("id AS conv_id", "id AS turn", "'a' role", "'b' text"))
