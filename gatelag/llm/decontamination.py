@@ -125,9 +125,10 @@ def find_contamination(
     like any other. Without items nothing is hit; without documents there are no rows.
     """
     by_block = _findings_by_block(documents, benchmark, settings)
-    spans = _merge_spans(F.array_sort(F.flatten(F.collect_set("spans"))))
+    bounds = [F.sort_array(F.flatten(F.collect_set("spans"))[side]).alias(side) for side in ("start", "end")]
     item_ids = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("item_ids")))))
-    merged = _only_hits(by_block).groupBy(*KEY).agg(spans.alias("spans"), item_ids.alias("item_ids"))
+    hits = _only_hits(by_block).groupBy(*KEY).agg(*bounds, item_ids.alias("item_ids"))
+    merged = hits.select(*KEY, _merge_spans(F.col("start"), F.col("end")).alias("spans"), "item_ids")
     # Stored, so that both sides of the join start with a shuffle, which adaptive execution can split for a hot row.
     rows = join_groups(by_block[0].select(*KEY, "n_words"), materialize_packed(merged), KEY, "left")
     filled = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
@@ -209,13 +210,11 @@ def _distinct_rows(**columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
     return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
 
 
-def _merge_spans(spans: Column) -> Column:
-    """Join the overlapping or touching ones of an array of spans sorted by start."""
+def _merge_spans(starts: Column, ends: Column) -> Column:
+    """Join overlapping or touching spans in linear time, given their starts and their ends, each sorted on its own.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer_last = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer_last)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: long, end: long>>"), add)
+    There is a gap after the n-th end exactly if the next start comes later, for all spans so far are closed by then.
+    """
+    opening = F.filter(starts, lambda start, n: F.coalesce(F.get(ends, n - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -87,3 +87,16 @@ def test_empty_tables(spark):
     assert findings(without_items) == {1: (2, set(), [])}
     assert find_contamination(documents(spark, {}), table(spark, [(1, "a")], ITEM_FIELDS)).isEmpty()
     assert longest_matches(documents(spark, {1: "a b"}), table(spark, [], ITEM_FIELDS)).isEmpty()
+
+
+def test_spans_from_several_benchmark_blocks_merge_if_they_nest_overlap_or_touch(spark):
+    items = table(spark, [(1, "a b c d"), (2, "b"), (3, "d e"), (4, "f"), (5, "h")], "item_id long, text string")
+    corpus = documents(spark, {1: "a b c d e f g h"})
+    [row] = find_contamination(corpus, items, SearchSettings(benchmark_block_bytes=1)).collect()
+    assert (row.spans, row.n_hit) == ([(0, 6), (7, 8)], 7)
+
+
+def test_a_long_text_with_very_many_separate_hits(spark):
+    items = table(spark, [(1, "leak")], "item_id long, text string")
+    found = find_contamination(documents(spark, {1: "leak clean " * 300_000}), items)
+    assert found.selectExpr("n_words", "n_hit", "size(spans)").collect() == [(600_000, 300_000, 300_000)]
