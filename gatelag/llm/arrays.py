@@ -49,6 +49,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def previous_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the position of the nearest earlier one that is equal, or -1."""
+    order = np.argsort(values, kind="stable")
+    previous = np.empty_like(order)
+    previous[order] = np.where(opens_run(values[order]), -1, np.roll(order, 1))
+    return previous
+
+
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list modulo 2**64, as signed integers; 0 for an empty list."""
     totals = np.zeros(len(values) + 1, dtype=np.uint64)

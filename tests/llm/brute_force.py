@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 _LOWER_CASE = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -93,6 +93,23 @@ def verbatim_repeats(texts: dict, min_words: int = 50) -> dict:
     return repeated
 
 
+def similar_positions(text: list, source: list, length: int, threshold: Fraction = Fraction(4, 5)) -> set:
+    """The positions in a stretch of ``length`` or more that is similar to one of the source with the same two ends."""
+    places = defaultdict(list)
+    for place, value in enumerate(source):
+        places[value].append(place)
+    equal = {(position, place) for position, value in enumerate(text) for place in places[value]}
+    starts = [(position, place) for position, place in equal if (position - 1, place - 1) not in equal]
+    ends = [(position + 1, place + 1) for position, place in equal if (position + 1, place + 1) not in equal]
+    found = set()
+    for (start, source_start), (end, source_end) in product(starts, ends):
+        if min(end - start, source_end - source_start) >= length:
+            ours, theirs = set(text[start:end]), set(source[source_start:source_end])
+            if Fraction(len(ours & theirs), len(ours | theirs)) >= threshold:
+                found.update(range(start, end))
+    return found
+
+
 def mix_targets(source_sizes: dict, weights: dict, budget_share: float = 1.5, max_epochs: int = 2) -> dict:
     """Share the budget by weight, cap the sources that exceed their limit, and repeat with the rest."""
     full = {}
