@@ -110,6 +110,20 @@ def similar_positions(text: list, source: list, length: int, threshold: Fraction
     return found
 
 
+def near_repeats(texts: dict, min_words: int = 50, width: int = 5) -> dict:
+    """Per id: the word positions inside a passage that is similar to one of any smaller id."""
+    shingles = {doc_id: [hash(run) for run in windows(words(text), width)] for doc_id, text in texts.items()}
+    holders, repeated = defaultdict(set), verbatim_repeats(texts, min_words)
+    for doc_id, own in sorted(shingles.items()):
+        for source in set().union(*(holders[shingle] for shingle in own)):
+            if len(repeated[doc_id]) < len(own) + width - 1:
+                for position in similar_positions(own, shingles[source], min_words - width + 1):
+                    repeated[doc_id].update(range(position, position + width))
+        for shingle in own:
+            holders[shingle].add(doc_id)
+    return repeated
+
+
 def mix_targets(source_sizes: dict, weights: dict, budget_share: float = 1.5, max_epochs: int = 2) -> dict:
     """Share the budget by weight, cap the sources that exceed their limit, and repeat with the rest."""
     full = {}

@@ -54,6 +54,14 @@ def test_repeated_passages(spark, small_dir, texts):
     assert sum(row.n_removed_words for row in rows) < 1.3 * sum(map(len, verbatim.values()))
 
 
+def test_repeated_passages_match_the_comparison_of_all_pairs(spark, small_dir, texts):
+    expected = brute_force.near_repeats(texts)
+    removed = dict(queries.repeated_passages(spark, small_dir).select("doc_id", "n_removed_words").collect())
+    assert all(removed[doc_id] >= len(words) for doc_id, words in expected.items())
+    # The shortest passages need not begin and end with the same shingles as their source, so a few more words go.
+    assert sum(removed.values()) < 1.005 * sum(map(len, expected.values()))
+
+
 def test_transcript_digests(spark, small_dir):
     turns = read_table(spark, small_dir, "conversations")
     assert_matches_sql(queries.transcript_digests(turns), queries_sql.TRANSCRIPT_DIGESTS_SQL, small_dir)
