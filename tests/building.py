@@ -56,6 +56,12 @@ def deliver(feed_dir: Path, name: str, rows: pa.Table) -> None:
     hidden.rename(path)
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The files of shuffled rows that a local session now has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for one block."""
