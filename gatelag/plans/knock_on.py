@@ -114,7 +114,8 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A connection is an arrival and another flight's departure 45 to 180 minutes later. Flights are never paired. Both
     sides are counted by scheduled minute and delay. Each such arrival cell asks each departure minute in its reach how
-    many of its flights left with less delay than the connection needs, which one running sum per minute answers.
+    many of its flights left with less delay than the connection needs. A minute is one row with its sorted delays and
+    their running counts, so the answer is looked up within the join, and only cells are ever shuffled.
     """
     flights = read_flights(spark, data_dir).select(
         "mkt_carrier",
@@ -130,26 +131,24 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cells(airport: str, minute: str, delay: str, count: str) -> DataFrame:
         usable = require_present(flights.withColumnRenamed(airport, "airport"), [*_HUB, minute])
-        return materialize(usable.groupBy(*_HUB, minute, delay).agg(F.count("*").alias(count)))
+        return usable.groupBy(*_HUB, minute, delay).agg(F.count("*").alias(count))
 
     def slot(minute: Column) -> Column:
         return F.floor(minute / (MAX_LAYOVER - MIN_LAYOVER))
 
     inbound = cells("dest", "arrival", "arr_delay", "n_in")
-    outbound = cells("origin", "departure", "dep_delay", "n_out")
+    minutes = materialize(_departure_minutes(cells("origin", "departure", "dep_delay", "n_out")))
+    most_delays = minutes.agg(F.max(F.size("delays"))).first()[0] or 0
     reach = F.sequence(slot(F.col("arrival") + MIN_LAYOVER), slot(F.col("arrival") + MAX_LAYOVER))
-    minutes = outbound.select(*_HUB, "departure", slot(F.col("departure")).alias("slot")).distinct()
+    minutes = minutes.withColumn("slot", slot(F.col("departure")))
     questions = inbound.withColumn("slot", F.explode(reach)).join(minutes, [*_HUB, "slot"]).where(connects)
-    questions = questions.groupBy(*_HUB, "departure", needed_delay.alias("dep_delay")).agg(F.sum("n_in").alias("n_in"))
 
-    in_minute = Window.partitionBy(*_HUB, "departure").orderBy("dep_delay", F.desc_nulls_last("n_in"))
-    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flown_in, flown_out = (F.when(F.col("dep_delay").isNotNull(), F.col(count)) for count in ("n_in", "n_out"))
-    answers = questions.unionByName(outbound, allowMissingColumns=True).select(
+    flown_in = F.when(F.col("arr_delay").isNotNull(), F.col("n_in"))
+    answers = _with_count_below(questions, "delays", needed_delay, most_delays).select(
         *_HUB,
-        (F.col("n_in") * F.sum("n_out").over(whole_minute)).alias("n_connections"),
-        (flown_in * F.sum(flown_out).over(whole_minute)).alias("n_flown"),
-        (flown_in * F.sum(flown_out).over(in_minute)).alias("n_missed"),
+        (F.col("n_in") * F.col("n_out")).alias("n_connections"),
+        (flown_in * F.get("n_up_to", F.size("n_up_to") - 1)).alias("n_flown"),
+        (flown_in * F.get("n_up_to", F.col("n_below") - 1)).alias("n_missed"),
     )
     # A record that returns to its origin before it leaves was counted as a connection with itself.
     shortfall = needed_delay - F.col("dep_delay")
@@ -167,6 +166,30 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("n_connections") > 0)
 
 
+def _departure_minutes(cells: DataFrame) -> DataFrame:
+    """Per hub and minute: its ``n_out`` flights, their known ``delays`` in order, and the flights ``n_up_to`` each."""
+    minute, has_flown = [*_HUB, "departure"], F.col("dep_delay").isNotNull()
+    n_up_to = F.sum(F.when(has_flown, F.col("n_out"))).over(Window.partitionBy(minute).orderBy("dep_delay"))
+    return (
+        cells.withColumn("n_up_to", n_up_to)
+        .groupBy(minute)
+        .agg(
+            F.sum("n_out").alias("n_out"),
+            F.sort_array(F.collect_list("dep_delay")).alias("delays"),
+            F.sort_array(F.collect_list("n_up_to")).alias("n_up_to"),
+        )
+    )
+
+
+def _with_count_below(rows: DataFrame, ordered: str, limit: Column, max_size: int) -> DataFrame:
+    """Add ``n_below``: how many values of the sorted array column are less than ``limit``, found by bisection."""
+    rows, n_below = rows.withColumn("n_below", F.lit(0)), F.col("n_below")
+    for step in (2**bit for bit in reversed(range(max_size.bit_length()))):
+        is_below = F.get(ordered, n_below + step - 1) < limit
+        rows = rows.withColumn("n_below", n_below + F.when(is_below, step).otherwise(0))
+    return rows
+
+
 def _distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_table(spark, data_dir, "aircraft_legs").distinct())
 
