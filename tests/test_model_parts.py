@@ -24,6 +24,7 @@ from gatelag.models.encoding import (
 from gatelag.models.estimators import forest_classifier, forest_regressor, logistic_classifier
 from gatelag.models.explanations import explain_predictions
 from gatelag.models.fitting import fit_pipeline, fit_pipelines
+from gatelag.models.forests import ForestTrainer
 from gatelag.models.importance import shuffled_auc_drops, with_donors
 from gatelag.models.rows import train_and_test
 from gatelag.models.scoring import score
@@ -103,6 +104,27 @@ def test_a_forest_is_the_same_on_any_number_of_cores(spark, toy, monkeypatch):
     assert_same_rows(*predictions)
 
 
+@pytest.mark.parametrize("forest", [forest_classifier, forest_regressor])
+def test_shallower_forests_are_cut_from_the_deepest_and_equal_grown_ones(toy, monkeypatch, forest):
+    rows = toy.withColumn("label", F.when(F.col("flight_id") % 7 > 0, F.col("label")).otherwise(1 - F.col("label")))
+    candidates = [forest(trees=5, depth=3), forest(trees=5, depth=6), forest(trees=5, depth=2, seed=1)]
+    alone = fit_pipeline(rows, candidates[0], TOY)
+    depths, grow = [], ForestTrainer.fit
+    monkeypatch.setattr(ForestTrainer, "fit", lambda self, each: depths.append(each.getMaxDepth()) or grow(self, each))
+    models = fit_pipelines(rows, candidates, TOY)
+    assert sorted(depths) == [2, 6]
+    assert [model.stages[-1].getMaxDepth() for model in models] == [3, 6, 2]
+    assert models[0].stages[-1].totalNumNodes == alone.stages[-1].totalNumNodes
+    assert_same_rows(score(models[0], rows), score(alone, rows))
+
+
+def test_a_forest_with_a_level_of_several_passes_is_grown_by_itself(toy):
+    trainer = ForestTrainer(toy, 3000, fit_encoder(toy, TOY), "flight_id", ["label"])
+    narrow, wide, deepest = candidates = [forest_classifier(depth=depth) for depth in (4, 7, 8)]
+    assert trainer.deepest_holding(narrow, candidates) is deepest
+    assert trainer.deepest_holding(wide, candidates) is wide
+
+
 def test_a_forest_gets_a_bin_for_every_category(toy):
     many = toy.withColumn("code", random_below(600, "flight_id", purpose="many").cast("string"))
     assert fit_pipeline(many, forest_classifier(trees=2, depth=2), TOY).stages[-1].getMaxBins() > 500
