@@ -1,6 +1,7 @@
 """Encoding, fitting and explaining, on small made-up tables with known signals."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from gatelag.functions.draws import random_below
+from gatelag.models import forests
 from gatelag.models.additive import fit_additive_classifier
 from gatelag.models.clustering import cluster_rows
 from gatelag.models.encoding import (
@@ -125,6 +127,16 @@ def test_a_forest_with_a_level_of_several_passes_is_grown_by_itself(toy):
     assert trainer.deepest_holding(wide, candidates) is wide
 
 
+@pytest.mark.parametrize(("rows_per_core", "n_threads"), [(2000, 1), (3000, 2)])
+def test_forests_take_turns_unless_their_rows_fit_in_memory_together(toy, monkeypatch, rows_per_core, n_threads):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(forests, "CACHED_ROWS_PER_CORE", rows_per_core)
+    threads, grow = set(), ForestTrainer.fit
+    monkeypatch.setattr(ForestTrainer, "fit", lambda self, each: threads.add(threading.get_ident()) or grow(self, each))
+    fit_pipelines(toy, [forest_classifier(trees=2, depth=2), forest_regressor(trees=2, depth=2)], TOY)
+    assert len(threads) == n_threads
+
+
 def test_a_forest_gets_a_bin_for_every_category(toy):
     many = toy.withColumn("code", random_below(600, "flight_id", purpose="many").cast("string"))
     assert fit_pipeline(many, forest_classifier(trees=2, depth=2), TOY).stages[-1].getMaxBins() > 500
