@@ -137,6 +137,16 @@ def test_forests_take_turns_unless_their_rows_fit_in_memory_together(toy, monkey
     assert len(threads) == n_threads
 
 
+@pytest.mark.parametrize("forest", [forest_classifier, forest_regressor])
+def test_a_forest_remembers_its_rows_nodes_only_if_they_fit_in_memory_and_is_the_same(toy, monkeypatch, forest):
+    roomy = fit_pipeline(toy, forest(trees=5), TOY)
+    assert roomy.stages[-1].getCacheNodeIds()
+    monkeypatch.setattr(forests, "cache_capacity", lambda _: 100_000)
+    cramped = fit_pipeline(toy, forest(trees=5), TOY)
+    assert not cramped.stages[-1].getCacheNodeIds()
+    assert roomy.stages[-1].toDebugString.splitlines()[1:] == cramped.stages[-1].toDebugString.splitlines()[1:]
+
+
 def test_a_forest_gets_a_bin_for_every_category(toy):
     many = toy.withColumn("code", random_below(600, "flight_id", purpose="many").cast("string"))
     assert fit_pipeline(many, forest_classifier(trees=2, depth=2), TOY).stages[-1].getMaxBins() > 500
