@@ -4,8 +4,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
-from gatelag.llm.sieve import as_records, shared_records
+from gatelag.llm.arrays import row_order
+from gatelag.llm.sieve import as_records, inherited_ranges, shared_records
 from tests.building import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import table
@@ -31,3 +34,29 @@ def test_shared_keys_get_their_count_and_first_record_across_blocks(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         with shared_records(documents, records_of, layout, len(rows)) as shared:
             assert_same_rows(shared, expected)
+
+
+def test_positions_whose_key_a_smaller_owner_has_come_as_ranges_across_blocks(spark):
+    chance, layout = random.Random(5), np.dtype([("key", "<i8"), ("owner", "<i8"), ("place", "<i4")])
+    rows = [(chance.choice([-7, chance.randrange(600)]), owner, n) for owner in range(-20, 20) for n in range(30)]
+    rows += rows[::3] + [(chance.randrange(600), chance.randrange(-30, 30), -1) for _ in range(200)]
+    chance.shuffle(rows)
+    smallest = {key: owner for key, owner, _ in sorted(rows, reverse=True)}
+    held = {(owner, place) for key, owner, place in rows if place >= 0 and owner > smallest[key]}
+    starts = sorted((owner, place) for owner, place in held if (owner, place - 1) not in held)
+    ends = sorted((owner, place + 1) for owner, place in held if (owner, place + 1) not in held)
+
+    def records_of(block):
+        return as_records(layout, **{name: block[name].to_numpy() for name in layout.names})
+
+    documents = table(spark, rows, "key long, owner long, place int").selectExpr("*", "'' AS text")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = inherited_ranges(documents, records_of, layout, len(rows))
+        assert_same_rows(found, [(*start, end) for start, (_, end) in zip(starts, ends)])
+        assert inherited_ranges(documents.where("owner = 0"), records_of, layout, len(rows)).isEmpty()
+
+
+@given(st.lists(st.tuples(st.integers(-1, 1), st.sampled_from([-(2**63), 0, 2**63 - 1]), st.integers(-3, 3))))
+def test_rows_are_ordered_by_each_column_in_turn(rows):
+    columns = [np.array([row[n] for row in rows], kind) for n, kind in enumerate((np.int64, np.int64, np.int32))]
+    assert [rows[n] for n in row_order(*columns)] == sorted(rows)
