@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelag.models.estimators import forest_regressor
 from gatelag.models.fitting import fit_pipeline
+from gatelag.models.nodes import load_model
 from gatelag.models.rows import FEATURE_SOURCES, model_rows
 from gatelag.models.scoring import score_legs
 from gatelag.operators.selection import require_columns
@@ -25,7 +26,7 @@ def forecast_delays(departures: DataFrame, model_dir: str, output_path: str) ->
     require_columns(departures, needed)
     # Replayed messages are whole copies, so distinct rows are distinct legs.
     legs = departures.select(*needed).distinct()
-    return write_table(score_legs(PipelineModel.load(model_dir), legs), output_path)
+    return write_table(score_legs(load_model(departures.sparkSession, model_dir), legs), output_path)
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
