@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gatelag.columns import FEATURES
 from gatelag.jobs.forecasting import forecast_delays, saved_model_scoring
-from gatelag.models.estimators import logistic_classifier
+from gatelag.models.estimators import forest_classifier, logistic_classifier
+from gatelag.models.fitting import fit_pipeline
+from gatelag.models.rows import model_rows
 from gatelag.models.scoring import score_legs
 from gatelag.operators.selection import AbsentColumnsError
 from gatelag.sources.tables import read_flights, read_table, stream_table
@@ -106,3 +108,15 @@ def test_daily_accuracy_follows_the_latest_reports_in_any_order(spark, tiny_dir,
         expected.append((day, len(of_day), int(of_day["is_scored"].sum()), len(judged), *figures))
     assert len(scores) == len(legs["leg_id"].unique())
     assert_same_rows(daily, expected)
+
+
+def test_a_streams_forest_is_read_from_its_folder_and_never_copied(spark, tiny_dir, tmp_path, monkeypatch):
+    model_dir, legs = str(tmp_path / "model"), read_table(spark, tiny_dir, "departures").distinct()
+    model = fit_pipeline(model_rows(read_flights(spark, tiny_dir)), forest_classifier(trees=2, depth=2))
+    model.save(model_dir)
+    expected = score_legs(model, legs)
+    for method in ("save", "transform"):
+        monkeypatch.setattr(type(model.stages[-1]), method, stop)
+    scorer = scoring.LegScorer(spark, str(tmp_path / "store"), lambda: model_dir)
+    scorer.apply(legs, 0)
+    assert_same_rows(scorer.table.read().select(*expected.columns), expected)
