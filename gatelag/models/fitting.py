@@ -33,6 +33,9 @@ def fit_pipelines(
         encoder = fit_encoder(rows, features)
         has_forest = any(isinstance(each, Forest) for each in estimators)
         forests = ForestTrainer(rows, n_rows, encoder, key, targets) if has_forest else None
+        if all(isinstance(each, Forest) for each in estimators):
+            # Forests read the trainer's checkpoint, and need the memory for their own copies of the rows.
+            rows.unpersist()
 
         def fit(estimator: Estimator) -> list[Model]:
             return [forests.fit(estimator)] if isinstance(estimator, Forest) else _fit_plain(rows, encoder, estimator)

@@ -147,6 +147,17 @@ def test_a_forest_remembers_its_rows_nodes_only_if_they_fit_in_memory_and_is_the
     assert roomy.stages[-1].toDebugString.splitlines()[1:] == cramped.stages[-1].toDebugString.splitlines()[1:]
 
 
+def test_the_plain_rows_leave_the_cache_before_a_forest_grows(spark, toy, monkeypatch):
+    def note_cache(trainer, forest):
+        held.append(set(spark._jsc.getPersistentRDDs().keySet()) - before)
+        return grow(trainer, forest)
+
+    before, held, grow = set(spark._jsc.getPersistentRDDs().keySet()), [], ForestTrainer.fit
+    monkeypatch.setattr(ForestTrainer, "fit", note_cache)
+    fit_pipeline(toy, forest_classifier(trees=2, depth=2), TOY)
+    assert held == [set()]
+
+
 def test_a_forest_gets_a_bin_for_every_category(toy):
     many = toy.withColumn("code", random_below(600, "flight_id", purpose="many").cast("string"))
     assert fit_pipeline(many, forest_classifier(trees=2, depth=2), TOY).stages[-1].getMaxBins() > 500
