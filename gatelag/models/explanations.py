@@ -5,18 +5,16 @@ Every step down a tree moves the node's mean, and the move is credited to the fe
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gatelag.columns import FLIGHT_ID
 from gatelag.models.encoding import FLIGHT_FEATURES, FeatureSet
-from gatelag.workspace import scratch_folder
+from gatelag.models.nodes import ForestNodes, forest_nodes, slot_values, sum_over_trees
 
 
 def explain_predictions(
@@ -24,89 +22,31 @@ def explain_predictions(
 ) -> DataFrame:
     """Per row: its key, ``prediction``, the forest's ``baseline`` and a ``<feature>_effect`` per feature."""
     spark = rows.sparkSession
-    paths = spark.sparkContext.broadcast(_read_paths(spark, model))
+    forest = forest_nodes(spark, model.stages[-1])
+    path_effects = spark.sparkContext.broadcast(_path_effects(forest))
+    baseline = float(forest.outputs[forest.roots, -1].mean())
     names = ["prediction", "baseline", *[f"{name}_effect" for name in features.columns]]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = _ForestPaths(**paths.value)
         for batch in batches:
-            effects = forest.effects(np.column_stack([each.to_numpy() for each in batch.columns[1:]]))
-            figures = [forest.baseline + effects.sum(axis=1), np.full(len(effects), forest.baseline), *effects.T]
+            leaves = forest.leaves(forest.codes(batch.column(1)))
+            effects = sum_over_trees(path_effects.value, leaves) / len(forest.roots)
+            figures = [baseline + effects.sum(axis=1), np.full(len(effects), baseline), *effects.T]
             yield pa.record_batch([batch.column(0), *figures], names=[key, *names])
 
-    indexed = model.stages[0].transform(rows).select(key, *[F.col(name).cast("double") for name in features.slots])
+    indexed = model.stages[0].transform(rows).select(key, slot_values(model).alias("vector"))
     schema = StructType([rows.schema[key], *[StructField(name, DoubleType()) for name in names]])
     return indexed.mapInArrow(explain, schema)
 
 
-@dataclass(frozen=True)
-class _ForestPaths:
-    """A forest's nodes as parallel arrays. A leaf is its own child, so walking past it changes nothing."""
-
-    baseline: float
-    depth: int
-    roots: np.ndarray
-    children: np.ndarray
-    slot: np.ndarray
-    threshold: np.ndarray
-    left_categories: np.ndarray
-    path_effects: np.ndarray
-
-    def effects(self, vectors: np.ndarray) -> np.ndarray:
-        """Each slot's contribution to each row's prediction, averaged over the trees."""
-        row_no, total = np.arange(len(vectors)), np.zeros_like(vectors)
-        for root in self.roots:
-            node = np.full(len(vectors), root)
-            for _ in range(self.depth):
-                value, threshold = vectors[row_no, self.slot[node]], self.threshold[node]
-                goes_right, by_category = value > threshold, np.isnan(threshold)
-                asked = _category_code(node[by_category], value[by_category].astype(np.int64))
-                goes_right[by_category] = self.left_categories[np.searchsorted(self.left_categories, asked)] != asked
-                node = self.children[node, goes_right.astype(int)]
-            total += self.path_effects[node]
-        return total / len(self.roots)
-
-
-def _category_code(node, category):
-    """One sortable number for a node and a category that goes left there."""
-    return node * 2**32 + category
-
-
-def _read_paths(spark: SparkSession, model: PipelineModel) -> dict:
-    """The fields of ``_ForestPaths``. PySpark shows a forest's nodes only in its saved form, a Parquet table."""
-    forest = model.stages[-1]
-    with scratch_folder(spark, "forest") as folder:
-        forest.save(f"{folder}/model")
-        nodes = spark.read.parquet(f"{folder}/model/data").select("nodeData.*", "treeID").orderBy("treeID", "id")
-        nodes = nodes.select("id", "prediction", "leftChild", "rightChild", "split.*").toArrow().to_pylist()
-
-    children = np.repeat(np.arange(len(nodes))[:, None], 2, axis=1)
-    slot, threshold = np.zeros(len(nodes), int), np.zeros(len(nodes))
-    path_effects = np.zeros((len(nodes), forest.numFeatures))
-    left_categories = [np.array([np.iinfo(np.int64).max])]
-    # Nodes are numbered from 0 in each tree, parents before their children.
-    for position, node in enumerate(nodes):
-        if node["leftChild"] < 0:
-            continue
-        slot[position], split = node["featureIndex"], node["leftCategoriesOrThreshold"]
-        if node["numCategories"] < 0:
-            threshold[position] = split[0]
-        else:
-            threshold[position] = np.nan
-            left_categories.append(_category_code(position, np.array(split, np.int64)))
-        children[position] = position - node["id"] + np.array([node["leftChild"], node["rightChild"]])
-        for child in children[position]:
-            path_effects[child] = path_effects[position]
-            path_effects[child, slot[position]] += nodes[child]["prediction"] - node["prediction"]
-
-    roots = np.flatnonzero([node["id"] == 0 for node in nodes])
-    return {
-        "baseline": float(np.mean([nodes[root]["prediction"] for root in roots])),
-        "depth": forest.getMaxDepth(),
-        "roots": roots,
-        "children": children,
-        "slot": slot,
-        "threshold": threshold,
-        "left_categories": np.sort(np.concatenate(left_categories)),
-        "path_effects": path_effects,
-    }
+def _path_effects(forest: ForestNodes) -> np.ndarray:
+    """Per node and slot, how far the splits on that slot have moved the mean on the way from the root."""
+    means, parents = forest.outputs[:, -1], forest.roots
+    effects = np.zeros((len(means), len(forest.cuts)))
+    for _ in range(forest.depth):
+        parents = parents[forest.children[parents, 0] != parents]
+        for child in forest.children[parents].T:
+            effects[child] = effects[parents]
+            effects[child, forest.slot[parents]] += means[child] - means[parents]
+        parents = forest.children[parents].ravel()
+    return effects
